@@ -247,7 +247,8 @@ def late_files(staging: DataFrame, max_days: int = 365) -> DataFrame:
 CELL = ["state", "year", "gender", "education"]
 
 
-def _cells(staging: DataFrame) -> DataFrame:
+def cells(staging: DataFrame) -> DataFrame:
+    """Staged rows with a complete cell key: names without trailing blanks as state, education."""
     rows = staging.where(
         F.col("state").isNotNull() & F.col("year").isNotNull() & F.col("gender").isNotNull()
         & F.col("mother_education_level").isNotNull()
@@ -265,7 +266,7 @@ def latest_cells(staging: DataFrame) -> DataFrame:
             "average_birth_weight",
         )
     ).alias("w")
-    return _cells(staging).groupBy(*CELL).agg(latest).select(
+    return cells(staging).groupBy(*CELL).agg(latest).select(
         *CELL,
         "w.births",
         "w.mother_average_age",
@@ -277,7 +278,7 @@ def latest_cells(staging: DataFrame) -> DataFrame:
 def revisions(staging: DataFrame) -> DataFrame:
     """Cells delivered by several files: first and latest births and receipt times."""
     order = F.struct("received_at", "source_file", "line_no", "births")
-    out = _cells(staging).groupBy(*CELL).agg(
+    out = cells(staging).groupBy(*CELL).agg(
         F.count_distinct("source_file").cast("int").alias("deliveries"),
         F.min(order).alias("f"),
         F.max(order).alias("l"),
