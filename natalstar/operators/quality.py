@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from natalstar.functions.expressions import (
     any_non_finite,
@@ -332,7 +333,7 @@ def leap_flags(year_dim: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_name(names: pd.Series) -> pd.Series:
     """Composed (NFC) and case-folded form of each name."""
     return names.map(
