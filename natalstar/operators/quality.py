@@ -194,11 +194,23 @@ def _text(c: Column, dtype) -> Column:
     return c.cast("string")
 
 
+def _distinct_key(c: Column, dtype) -> Column:
+    """Text that is equal exactly when two values count as the same distinct value.
+
+    Doubles compare numerically: 0.0 and -0.0 are one value and every NaN is one value.
+    """
+    if dtype.typeName() == "double":
+        return F.when(c == 0, F.lit("0")).when(F.isnan(c), F.lit("nan")).otherwise(
+            c.cast("string"))
+    return c.cast("string")
+
+
 def profile(staging: DataFrame) -> DataFrame:
     """Per staging column: rows, NULLs, distinct non-NULL values, smallest and largest value.
 
-    All twelve columns are profiled in one pass: a single aggregate computes every
-    count, distinct count, min and max.
+    Two passes over the rows: one plain aggregate for counts and extremes, and one
+    aggregate over (column, value) pairs, partially combined on the map side, for
+    the distinct counts. Neither multiplies rows before the map-side combine.
     """
     fields = list(STAGING_SCHEMA.fields)
     aggs = [F.count("*").alias("_rows")]
@@ -206,7 +218,6 @@ def profile(staging: DataFrame) -> DataFrame:
         c = F.col(f.name)
         aggs += [
             F.count_if(c.isNull()).alias(f"n{i}"),
-            F.count_distinct(c).alias(f"d{i}"),
             F.min(c).alias(f"lo{i}"),
             F.max(c).alias(f"hi{i}"),
         ]
@@ -216,15 +227,36 @@ def profile(staging: DataFrame) -> DataFrame:
             F.struct(
                 F.lit(f.name).alias("column_name"),
                 F.col(f"n{i}").alias("nulls"),
-                F.col(f"d{i}").alias("distinct_values"),
                 _text(F.col(f"lo{i}"), f.dataType).alias("min_value"),
                 _text(F.col(f"hi{i}"), f.dataType).alias("max_value"),
             )
             for i, f in enumerate(fields)
         ]
     )
-    return wide.select(F.col("_rows").alias("rows"), F.explode(rows).alias("p")).select(
-        "p.column_name", "rows", "p.nulls", "p.distinct_values", "p.min_value", "p.max_value"
+    extremes = wide.select(F.col("_rows").alias("rows"), F.explode(rows).alias("p")).select(
+        "p.column_name", "rows", "p.nulls", "p.min_value", "p.max_value"
+    )
+    pairs = staging.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(f.name).alias("column_name"),
+                             _distinct_key(F.col(f.name), f.dataType).alias("v"))
+                    for f in fields
+                ]
+            )
+        ).alias("p")
+    ).select("p.column_name", "p.v").where(F.col("v").isNotNull())
+    distinct = pairs.distinct().groupBy("column_name").agg(
+        F.count("*").alias("distinct_values")
+    )
+    return extremes.join(distinct, "column_name", "left").select(
+        "column_name",
+        "rows",
+        "nulls",
+        F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
+        "min_value",
+        "max_value",
     )
 
 
