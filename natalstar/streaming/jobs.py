@@ -94,12 +94,15 @@ def file_dedupe(spark: SparkSession, source: StreamSource, out: str) -> DataFram
 
 
 def _per_file_counts(spark: SparkSession, source: StreamSource, out: str, name: str,
-                     keys: list) -> str:
+                     keys: list, partition: str) -> str:
     """Running (keys..., source_file) counts of distinct lines and births, kept current.
 
     Each file belongs to one group (its rows share received_at and, normally,
     name), so per-file partial counts sum to exact distinct counts per group.
-    The complete result table is rewritten by each micro-batch.
+    The stream emits only the groups a micro-batch changed (update mode); they
+    replace their previous values in a table partitioned by ``partition``, and
+    only the touched partitions are rewritten. The values are running totals,
+    so a replayed batch writes the same rows again.
     """
     rows = source.read(spark).dropDuplicates(LINE)
     counts = rows.groupBy(*keys, "source_file").agg(
@@ -107,17 +110,35 @@ def _per_file_counts(spark: SparkSession, source: StreamSource, out: str, name:
     )
     table = os.path.join(out, name)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        from natalstar.sources.star_store import path_exists
+
+        changed = batch.select(*counts.columns)
+        cols = changed.columns
+        key_cols = [c for c in cols if c not in ("rows", "births")]
+        if path_exists(spark, table):
+            touched = changed.select(partition).distinct()
+            current = spark.read.parquet(table).join(touched, partition, "left_semi")
+            merged = current.join(changed.select(*key_cols), key_cols, "left_anti") \
+                .select(*cols).unionByName(changed)
+        else:
+            merged = changed
+        staged = os.path.join(out, "_upserts", name, f"batch={batch_id}")
+        merged.write.mode("overwrite").parquet(staged)
+        (
+            spark.read.parquet(staged).sortWithinPartitions(partition)
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition).parquet(table)
+        )
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), out, name)
+    _run(counts.writeStream.outputMode("update").foreachBatch(upsert), out, name)
     return table
 
 
 def daily_received_births(spark: SparkSession, source: StreamSource, out: str) -> DataFrame:
     """Files, distinct lines and births received per UTC day, as the stream advances."""
     day = F.to_date(F.to_utc_timestamp("received_at", F.current_timezone())).alias("day")
-    table = _per_file_counts(spark, source, out, "daily", [day])
+    table = _per_file_counts(spark, source, out, "daily", [day], "day")
     per_file = spark.read.parquet(table)
     return per_file.groupBy("day").agg(
         F.count_distinct("source_file").alias("files"),
@@ -130,8 +151,8 @@ def monthly_rows_per_state(spark: SparkSession, source: StreamSource, out: str)
     """Files and distinct lines received per area name and UTC month."""
     month = F.trunc(F.to_date(F.to_utc_timestamp("received_at", F.current_timezone())),
                     "month").alias("month")
-    table = _per_file_counts(spark, source, out, "monthly", [name_key("state").alias("state"),
-                                                             month])
+    table = _per_file_counts(spark, source, out, "monthly",
+                             [name_key("state").alias("state"), month], "month")
     per_file = spark.read.parquet(table)
     return per_file.groupBy("state", "month").agg(
         F.count_distinct("source_file").alias("files"), F.sum("rows").cast("bigint").alias("rows")
