@@ -158,14 +158,23 @@ def csv_header_audit(spark: SparkSession, folder: str) -> DataFrame:
 def latest_revision_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge staged rows into the stored facts: each grain keeps its latest values.
 
-    The stored facts are first laid out as a year-partitioned table; the merge
-    then rewrites only the year partitions that staged rows touch.
+    The stored facts are first laid out as a year-partitioned table with one row
+    per grain (exact repeats once; differing repeats keep the largest births, age,
+    weight); the merge then rewrites only the year partitions that staged rows
+    touch.
     """
     facts = read_table(spark, folder, "birth_fact")
     staging = read_table(spark, folder, "birth_staging")
     out = os.path.join(new_output_dir(spark, "latest_revision_upsert"), "birth_fact")
     fact_cols = [f.name for f in FACT_SCHEMA.fields]
-    facts.sortWithinPartitions("year").write.partitionBy("year").parquet(out)
+    grain = ["state_id", "education_id", "year", "gender"]
+    (
+        facts.groupBy(*grain)
+        .agg(F.max(F.struct("births", "age", "weight")).alias("w"))
+        .select(*grain, "w.births", "w.age", "w.weight")
+        .sortWithinPartitions("year")
+        .write.partitionBy("year").parquet(out)
+    )
 
     staged = staging.where(
         F.col("state").isNotNull() & F.col("year").isNotNull() & F.col("gender").isNotNull()
@@ -199,7 +208,6 @@ def latest_revision_upsert(spark: SparkSession, folder: str) -> DataFrame:
                  F.lit(None).cast("string").alias("source_file"),
                  F.lit(None).cast("int").alias("line_no")).alias("_rank"),
     )
-    grain = ["state_id", "education_id", "year", "gender"]
     winners = (
         keyed.unionByName(stored)
         .groupBy(*grain)
