@@ -27,9 +27,13 @@ def _bad_number(x):
 
 
 def sequential_load(staged_rows, state_dim, education_dim, facts, order=("received_at",
-                                                                          "source_file")):
+                                                                          "source_file"),
+                    years=None, members=None):
     """Verdict per file: {source_file: accepted}.
 
+    When ``members`` is a list, the members accepted files add are appended to it as
+    (kind, key, name, first_file); ``years`` are the stored years.
+
     ``staged_rows`` are dicts with the staging columns; the dimensions are lists
     of (key, name) pairs and ``facts`` a list of (state_id, education_id, year,
     gender) grains.
@@ -107,5 +111,12 @@ def sequential_load(staged_rows, state_dim, education_dim, facts, order=("receiv
                 for n, code in fresh[kind].items():
                     names[kind][n] = code
                     keys[kind].add(code)
+                    if members is not None:
+                        members.append(("state" if kind == "s" else "education", code, n, f))
             grains |= mine
+            if members is not None and years is not None:
+                for r in rows:
+                    if r["year"] not in years:
+                        years.add(r["year"])
+                        members.append(("year", str(r["year"]), None, f))
     return verdicts

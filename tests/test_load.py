@@ -24,7 +24,7 @@ from natalstar.sources.tables import (
 from sequential_load import sequential_load
 
 
-def expected_verdicts(folder: str) -> dict[str, bool]:
+def expected_verdicts(folder: str, members: list | None = None) -> dict[str, bool]:
     def arrow(name):
         return pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()
 
@@ -33,9 +33,22 @@ def expected_verdicts(folder: str) -> dict[str, bool]:
         [(r["state_id"], r["state_name"]) for r in arrow("state_dim")],
         [(r["education_id"], r["education_name"]) for r in arrow("education_dim")],
         [(r["state_id"], r["education_id"], r["year"], r["gender"]) for r in arrow("birth_fact")],
+        years={r["year"] for r in arrow("year_dim")},
+        members=members,
     )
 
 
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_new_members_equal_sequential_load(spark, name):
+    from natalstar.plans.loading import staged_load_new_members
+
+    folder = data_folder(name)
+    want: list = []
+    expected_verdicts(folder, want)
+    got = {tuple(r) for r in staged_load_new_members(spark, folder).collect()}
+    assert got == set(want)
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_verdicts_equal_sequential_load(spark, name):
     folder = data_folder(name)
