@@ -8,7 +8,7 @@ variant. Pairs that share one are verified on all bits.
 A variant can be shared by a crowd of fingerprints, as thousands of near copies produce.
 Their pairs are not listed. Each of the crowd is keyed by all fingerprints one bit away
 instead: two fingerprints are at most two bits apart exactly if they share such a
-neighbour, so everyone at a neighbour is linked to the lowest there.
+neighbour, so everyone at a neighbour is linked to one of them.
 """
 
 from __future__ import annotations
@@ -79,15 +79,27 @@ def links(bits: DataFrame, max_bits: int = 2) -> DataFrame:
     shared = saved(variants.groupBy("bit", "rest").agg(
         F.count("*").alias("n"), F.min("bits").alias("a"), F.max("bits").alias("b")).where("n > 1"), "variants")
     pairs = shared.where("n = 2").where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).select("a", "b")
-    crowd = variants.join(shared.where("n > 2").select("bit", "rest"), ["bit", "rest"], "left_semi").select("bits").distinct()
-    if max_bits == 1:
-        near = crowd.select("bits", bit).select("bits", "bit", F.col("bits").bitwiseAND(F.bitwise_not(one)).alias("near"))
-    else:
-        near = crowd.select("bits", F.explode(F.sequence(F.lit(-1), F.lit(63))).alias("at")).select(
-            "bits", F.lit(0).alias("bit"),
-            F.when(F.col("at") < 0, F.col("bits")).otherwise(F.col("bits").bitwiseXOR(F.expr("shiftleft(1L, at)"))).alias("near"))
-    lowest = near.groupBy("bit", "near").agg(F.min("bits").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return pairs.unionAll(near.join(lowest, ["bit", "near"]).where("bits <> a").select("a", F.col("bits").alias("b"))).distinct()
+    # A merge join at every size: the variants are many times the fingerprints.
+    crowd = variants.join(shared.where("n > 2").select("bit", "rest").hint("merge"), ["bit", "rest"], "left_semi").select("bits").distinct()
+    return pairs.unionAll(_neighbours(crowd) if max_bits == 2 else _neighbours(crowd).where(
+        F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) == 1)).distinct()
+
+
+def _neighbours(crowd: DataFrame) -> DataFrame:
+    """Links between the fingerprints that have a neighbour, one bit away, in common.
+
+    Which bit leads from the neighbour to a fingerprint names it, so the group at a neighbour
+    is a mask of 64 bits, however many documents there are.
+    """
+    flipped = crowd.select("bits", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("bit")).select(
+        F.col("bits").bitwiseXOR(F.expr("shiftleft(1L, bit)")).alias("near"), F.expr("shiftleft(1L, bit)").alias("flips"), F.lit(False).alias("itself"))
+    groups = flipped.unionAll(crowd.select(F.col("bits").alias("near"), F.lit(0).cast("long").alias("flips"), F.lit(True).alias("itself"))).groupBy(
+        "near").agg(F.bit_or("flips").alias("flips"), F.bool_or("itself").alias("itself"))
+    groups = groups.where(F.bit_count("flips") + F.col("itself").cast("int") > 1)
+    members = F.transform(F.filter(F.sequence(F.lit(0), F.lit(63)), lambda i: F.getbit("flips", i) == 1),
+                          lambda i: F.col("near").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), i)))
+    members = F.when(F.col("itself"), F.array_append(members, F.col("near"))).otherwise(members)
+    return groups.select(members.alias("all")).select(F.element_at("all", -1).alias("a"), F.explode("all").alias("b")).where("a <> b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
