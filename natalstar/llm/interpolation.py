@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from natalstar.llm.storage import saved
 
 #: Characters of text in a chunk, on average.
-CHUNK_CHARS = 24_000_000
+CHUNK_CHARS = 16_000_000
 #: Context buckets: powers of two of the context's count.
 CONTEXTS = 40
 #: Steps of a probability's logarithm to base 2 that EM tells apart.
