@@ -9,6 +9,8 @@ finding, not three.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +25,42 @@ CC_BY = r"(?i)cc" + GAP + "by"
 EVIDENCE = [0.5, 0.7, 0.9, 1.0]
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _spans(words: Column, rule: Column) -> Column:
     """Where ``rule`` matches: structs of start and end word, from the marked ``words``."""
     def at(mark: str) -> Column:
         return F.filter(F.transform(words, lambda w, i: F.when(w.contains(mark), i)), lambda i: i.isNotNull())
 
-    return F.transform(F.arrays_zip(at("\x01").alias("start"), at("\x02").alias("end")), lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), rule["priority"].alias("priority"), rule["label"].alias("label")))
+    return F.zip_with(at("\x01"), at("\x02"), lambda start, end: F.struct(
+        start.alias("start"), end.alias("end"), rule["priority"].alias("priority"), rule["label"].alias("label")))
+
+
+def _detections(normal: Column) -> Column:
+    """The spans of all rules in the normalised text."""
+    table = F.array(*(F.struct(F.lit(p).alias("priority"), F.lit(label).alias("label"), F.lit(f" {k}").alias("keyword"),
+                               F.lit(f"(?<= )({pattern})(?= )").alias("pattern")) for p, label, k, pattern in rules()))
+    return _let(normal, lambda text: F.flatten(F.transform(
+        F.filter(table, lambda r: text.contains(r["keyword"]) & F.regexp_like(text, r["pattern"])),
+        lambda r: _let(F.split(F.trim(F.regexp_replace(text, r["pattern"], F.lit("\x01$1\x02"))), " "), lambda words: _spans(words, r)))))
+
+
+def _unsuppressed(spans: Column) -> Column:
+    """The spans that lie in none of higher priority, and in no longer one of the same."""
+    def length(s: Column) -> Column:
+        return s["end"] - s["start"]
+
+    def free(s: Column, holders: Column) -> Column:
+        return ~F.exists(holders, lambda h: (h["start"] <= s["start"]) & (h["end"] >= s["end"]) & (
+            (h["priority"] > s["priority"]) | ((h["priority"] == s["priority"]) & (length(h) > length(s)))))
+
+    # Only what is longer than the shortest, or ranks above the lowest, can hold others.
+    least = F.struct(F.array_min(F.transform(spans, length)).alias("length"), F.array_min(F.transform(spans, lambda s: s["priority"])).alias("priority"))
+    holders = _let(least, lambda low: F.filter(spans, lambda s: (length(s) > low["length"]) | (s["priority"] > low["priority"])))
+    return _let(holders, lambda h: F.filter(spans, lambda s: free(s, h)))
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -48,26 +79,12 @@ def scan(docs: DataFrame) -> DataFrame:
         signs = signs | lowered.contains(sign)
     signs = signs | (lowered.contains("cc") & F.regexp_like(text, F.lit(CC_BY)))
     normal = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.translate(text, UPPER, LOWER), GAP, " ")), F.lit(" "))
-    table = F.array(*(F.struct(F.lit(p).alias("priority"), F.lit(label).alias("label"), F.lit(f" {k}").alias("keyword"),
-                               F.lit(f"(?<= )({pattern})(?= )").alias("pattern")) for p, label, k, pattern in rules()))
-    marked = docs.select(
-        "doc_id", F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"), F.when(signs, normal).alias("normal"))
-    hits = F.filter(table, lambda r: F.col("normal").contains(r["keyword"]) & F.regexp_like(F.col("normal"), r["pattern"]))
-    spans = F.flatten(F.transform(hits, lambda r: _spans(
-        F.split(F.trim(F.regexp_replace("normal", r["pattern"], F.lit("\x01$1\x02"))), " "), r)))
-    found = marked.select("doc_id", "n_words", F.when(F.col("normal").isNotNull(), spans).alias("spans"))
-    found = found.withColumn("spans", F.coalesce("spans", F.array().cast(found.schema["spans"].dataType)))
-    # Only spans longer than the shortest can hold others.
-    long = F.filter("spans", lambda s: s["end"] - s["start"] > F.array_min(F.transform("spans", lambda x: x["end"] - x["start"])))
-    found = found.select("*", F.array_distinct(long).alias("holders"))
-
-    def kept(s: Column) -> Column:
-        return ~F.exists("holders", lambda h: (h["start"] <= s["start"]) & (h["end"] >= s["end"]) & (
-            (h["priority"] > s["priority"]) | ((h["priority"] == s["priority"]) & (h["end"] - h["start"] > s["end"] - s["start"]))))
-
+    none = F.array().cast("array<struct<start:int,end:int,priority:int,label:string>>")
+    found = _let(F.when(signs, _detections(normal)).otherwise(none), lambda spans: F.struct(
+        F.filter(spans, lambda s: s["priority"] == 1).alias("phrases"), _unsuppressed(spans).alias("findings")))
     strongest = F.array_max(F.transform("findings", lambda s: s["priority"]))
-    return found.select("doc_id", "n_words", F.filter("spans", lambda s: s["priority"] == 1).alias("phrases"),
-                        F.filter("spans", kept).alias("findings")).withColumn(
+    return docs.select("doc_id", F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"), found.alias("found")).select(
+        "doc_id", "n_words", "found.phrases", "found.findings").withColumn(
         "score", F.when(F.size("findings") > 0, F.element_at(F.array(*map(F.lit, EVIDENCE)), strongest)).otherwise(0.0))
 
 

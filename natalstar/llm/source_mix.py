@@ -14,13 +14,16 @@ neighbours have similar sizes, so the words that one gains the next gives back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from natalstar.llm.storage import forget, saved, saved_at
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Rates are rounded to parts of this, so that their running sums are exact and reruns agree.
+UNIT = 1_000_000
+
 #: A source counts as balanced when its expected words are this near to the target.
 TOLERANCE = 1e-7
 
@@ -109,15 +112,16 @@ def _copies(rated: DataFrame, rows_per_bin: int) -> DataFrame:
     loads = rated.groupBy("source", "band").agg(F.ceil(F.count("*") / rows_per_bin).alias("parts"))
     binned = rated.alias("r").join(loads.alias("l"), F.expr("r.source <=> l.source AND r.band = l.band")).select(
         "r.*", F.pmod(F.xxhash64("r.doc_id", "r.size"), F.col("parts")).alias("part"))
-    binned = binned.withColumn("rest", F.col("rate") - F.floor("rate"))
+    units = F.round(F.col("rate") * UNIT).cast("long")
+    binned = binned.withColumn("whole", F.floor(units / UNIT)).withColumn("rest", units % UNIT)
     bins = binned.groupBy("source", "band", "part").agg(F.sum("rest").alias("sum"))
     earlier = Window.partitionBy("source").orderBy(F.desc("band"), "part").rowsBetween(Window.unboundedPreceding, -1)
-    bins = bins.withColumn("offset", F.coalesce(F.sum("sum").over(earlier), F.lit(0.0)) + 0.5)
+    bins = bins.withColumn("offset", F.coalesce(F.sum("sum").over(earlier), F.lit(0)) + UNIT // 2)
     inside = Window.partitionBy("source", "band", "part").orderBy(F.desc("size"), F.xxhash64("doc_id"), "doc_id")
     running = binned.withColumn("upto", F.sum("rest").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
     placed = running.alias("r").join(bins.alias("b"), F.expr("r.source <=> b.source AND r.band = b.band AND r.part = b.part"))
     upto = F.col("offset") + F.col("upto")
-    return placed.select("r.*", (F.floor("rate") + F.floor(upto) - F.floor(upto - F.col("rest"))).cast("long").alias("copies"))
+    return placed.select("r.*", (F.col("whole") + F.floor(upto / UNIT) - F.floor((upto - F.col("rest")) / UNIT)).cast("long").alias("copies"))
 
 
 def mix(docs: DataFrame, weights: list[int], cap: int = 3, rows_per_bin: int = 50_000) -> DataFrame:
@@ -136,12 +140,8 @@ def mix(docs: DataFrame, weights: list[int], cap: int = 3, rows_per_bin: int = 5
     goals = goals.alias("g").join(solved.alias("t"), F.expr("g.source <=> t.source"), "left").select("g.*", "mean", "tilt")
     rate = F.least(F.lit(float(cap)), F.exp(F.col("tilt") * F.sqrt(F.col("size") / F.col("mean"))))
     rated = sizes.alias("d").join(goals.alias("g"), F.expr("d.source <=> g.source")).select(
-        "d.*", "source_size", "target", F.when(F.col("size") > 0, _snap(rate)).otherwise(1.0).alias("rate"))
+        "d.*", "source_size", "target", F.when(F.col("size") > 0, F.round(rate, 6)).otherwise(1.0).alias("rate"))
     return _copies(rated, rows_per_bin).select(
         "doc_id", "source", "size", "source_size", "target", "rate",
         F.least("copies", F.lit(cap)).alias("copies")).withColumn("taken", F.col("size") * F.col("copies"))
 
-
-def _snap(rate: Column) -> Column:
-    """``rate`` without rounding errors next to whole numbers."""
-    return F.when(F.abs(rate - F.round(rate)) < 1e-6, F.round(rate)).otherwise(rate)
