@@ -367,11 +367,12 @@ def weighted_means(facts: DataFrame) -> DataFrame:
 
 
 def _fit(x: Column, y: Column) -> list[Column]:
-    slope = F.covar_pop(x, y) / F.var_pop(x)
+    """Slope, intercept and r2 of a line; NULL where the values don't vary."""
+    slope = F.try_divide(F.covar_pop(x, y), F.var_pop(x))
     return [
         slope.alias("slope"),
         (F.avg(y) - slope * F.avg(x)).alias("intercept"),
-        F.when(F.var_pop(y) > 0, F.pow(F.corr(x, y), 2)).alias("r2"),
+        F.try_divide(F.pow(F.covar_pop(x, y), 2), F.var_pop(x) * F.var_pop(y)).alias("r2"),
     ]
 
 
@@ -412,12 +413,12 @@ def forecast_holdout(facts: DataFrame, last_train_year: int = 2003,
         F.count("*").alias("train_years"),
         F.avg(F.when(F.col("_r") <= 3, F.col("births"))).alias("level"),
         F.avg(F.when(F.col("_r") <= 3, F.col("year"))).alias("level_year"),
-        (
+        F.try_divide(
             F.covar_pop(
                 F.when(F.col("_r") <= min_train_years, F.col("year")),
                 F.when(F.col("_r") <= min_train_years, F.col("births")),
-            )
-            / F.var_pop(F.when(F.col("_r") <= min_train_years, F.col("year")))
+            ),
+            F.var_pop(F.when(F.col("_r") <= min_train_years, F.col("year"))),
         ).alias("slope"),
     ).where(F.col("train_years") >= min_train_years)
     actual = totals.where(F.col("year").isin(*forecast_years)).select(

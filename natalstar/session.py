@@ -52,6 +52,9 @@ def output_root(spark: SparkSession) -> str:
     """Shared folder under which jobs write their tables and files."""
     root = spark.conf.get(OUTPUT_DIR_KEY, None)
     if not root:
+        conf = spark.sparkContext.getConf()
+        if not conf.get("spark.master", "local").startswith("local") and not conf.get("spark.sql.warehouse.dir"):
+            raise ValueError(f"set {OUTPUT_DIR_KEY} to a folder that all machines share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = os.path.join(warehouse, "natalstar")
     return root

@@ -50,6 +50,12 @@ class StreamSource:
         return reader.parquet(self.folder)
 
 
+def _among(rows: DataFrame, keys: DataFrame, columns: list[str], how: str) -> DataFrame:
+    """``rows`` joined (``left_semi`` or ``left_anti``) with ``keys``; NULL equals NULL."""
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"k.{c}")) for c in columns]
+    return rows.alias("r").join(keys.select(*columns).distinct().alias("k"), same, how)
+
+
 def _run(writer, out: str, name: str, available_now: bool = True):
     w = writer.option("checkpointLocation", os.path.join(out, "_checkpoints", name))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
@@ -117,10 +123,8 @@ def _per_file_counts(spark: SparkSession, source: StreamSource, out: str, name:
         cols = changed.columns
         key_cols = [c for c in cols if c not in ("rows", "births")]
         if path_exists(spark, table):
-            touched = changed.select(partition).distinct()
-            current = spark.read.parquet(table).join(touched, partition, "left_semi")
-            merged = current.join(changed.select(*key_cols), key_cols, "left_anti") \
-                .select(*cols).unionByName(changed)
+            current = _among(spark.read.parquet(table), changed, [partition], "left_semi")
+            merged = _among(current, changed, key_cols, "left_anti").select(*cols).unionByName(changed)
         else:
             merged = changed
         staged = os.path.join(out, "_upserts", name, f"batch={batch_id}")
@@ -182,8 +186,7 @@ def latest_cell_values(spark: SparkSession, source: StreamSource, out: str) -> D
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         cells = Q.cells(batch).select(*cols)
-        touched = cells.select("year").distinct()
-        current = _read_batches(spark, table, CELL_SCHEMA).join(touched, "year", "left_semi")
+        current = _among(_read_batches(spark, table, CELL_SCHEMA), cells, ["year"], "left_semi")
         order = F.struct("received_at", "source_file", "line_no", "births", "mother_average_age",
                          "average_birth_weight")
         merged = (
@@ -237,7 +240,9 @@ def row_quarantine(spark: SparkSession, source: StreamSource, out: str) -> DataF
 # --- alerts ----------------------------------------------------------------
 
 
-ALERT_SCHEMA = "state_name string, first_file string, first_received timestamp, code string"
+ALERT_SCHEMA = (
+    "state_name string, first_file string, first_received timestamp, code string, line_no int"
+)
 
 
 def new_member_alerts(spark: SparkSession, source: StreamSource, state_dim: DataFrame,
@@ -245,8 +250,8 @@ def new_member_alerts(spark: SparkSession, source: StreamSource, state_dim: Data
     """Alert once per area name the stored state dimension does not know.
 
     The alert carries the name's earliest row (received_at, source_file,
-    line_no) within the batch it first appears in. Names already alerted in
-    earlier batches are never alerted again, also after a restart.
+    line_no) of all batches. A batch writes a name only if no other batch has an
+    earlier row of it, so deliveries that arrive out of order correct the alert.
     """
     known = stored_names(state_dim, "state").select(F.col("name").alias("state_name"))
     rows = source.read(spark).where(F.col("state").isNotNull()).withColumn(
@@ -255,23 +260,27 @@ def new_member_alerts(spark: SparkSession, source: StreamSource, state_dim: Data
     alerts_dir = os.path.join(out, "alerts")
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy("state_name").agg(
-            F.min(F.struct("received_at", "source_file", "line_no",
-                           F.rtrim("state_abbreviation").alias("code"))).alias("f")
-        ).select(
-            "state_name",
-            F.col("f.source_file").alias("first_file"),
-            F.col("f.received_at").alias("first_received"),
-            F.col("f.code").alias("code"),
-        )
-        earlier = _read_batches(spark, alerts_dir, ALERT_SCHEMA + ", batch int").where(
-            F.col("batch") != batch_id
-        )
-        fresh = first.join(earlier.select("state_name"), "state_name", "left_anti")
+        first = _earliest(batch.select(
+            "state_name", F.col("source_file").alias("first_file"),
+            F.col("received_at").alias("first_received"),
+            F.rtrim("state_abbreviation").alias("code"), "line_no"))
+        others = _earliest(_read_batches(spark, alerts_dir, ALERT_SCHEMA + ", batch int").where(
+            F.col("batch") != batch_id))
+        order = ("first_received", "first_file", "line_no")
+        known = others.select("state_name", F.struct(*order).alias("known"))
+        fresh = first.join(known, "state_name", "left").where(
+            F.col("known").isNull() | (F.struct(*order) < F.col("known"))).drop("known")
         _write_batch(fresh, alerts_dir, batch_id)
 
     _run(rows.writeStream.foreachBatch(alert), out, "alerts")
-    return _read_batches(spark, alerts_dir, ALERT_SCHEMA)
+    return _earliest(_read_batches(spark, alerts_dir, ALERT_SCHEMA)).drop("line_no")
+
+
+def _earliest(alerts: DataFrame) -> DataFrame:
+    """The earliest alert of every name."""
+    first = F.min(F.struct("first_received", "first_file", "line_no", "code")).alias("f")
+    return alerts.groupBy("state_name").agg(first).select(
+        "state_name", "f.first_file", "f.first_received", "f.code", "f.line_no")
 
 
 # --- continuous load -------------------------------------------------------
@@ -281,16 +290,34 @@ def staged_load(spark: SparkSession, source: StreamSource, store, out: str,
                 on_batch: Callable[[DataFrame], None] | None = None) -> None:
     """Load streamed files onto ``store`` as they arrive, each file all or nothing.
 
-    Each micro-batch is loaded with the per-file load; files that a committed
-    load already decided are skipped, so a replayed batch writes nothing twice.
-    Every input file of the stream must carry whole deliveries (a delivery's
-    rows never span two input files), so no delivery is split across loads.
+    A delivery's lines may arrive in several input files. It is held back until
+    a later delivery has arrived (by ``received_at``), or the run ends. What is held
+    back is written with every batch, so a replayed batch finds the same rows.
+    Lines of a delivery that was already decided are not loaded: they are kept
+    in ``late`` under ``out``, one folder per batch.
     """
     from natalstar.plans.loading import load_files
+    from natalstar.sources.star_store import path_exists
+
+    held_dir, late_dir = os.path.join(out, "held"), os.path.join(out, "late")
+    last = []
+
+    def held(batch_id: int) -> DataFrame:
+        return spark.read.schema(STAGING_SCHEMA).parquet(_batch_dir(held_dir, batch_id))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        load_files(spark, batch, store)
+        if not path_exists(spark, os.path.join(_batch_dir(held_dir, batch_id), "_SUCCESS")):
+            decided = store.verdicts().select("source_file")
+            _write_batch(batch.join(decided, "source_file", "left_semi"), late_dir, batch_id)
+            if path_exists(spark, _batch_dir(held_dir, batch_id - 1)):
+                batch = batch.unionByName(held(batch_id - 1))
+            _write_batch(batch.join(decided, "source_file", "left_anti"), held_dir, batch_id)
+        newest = held(batch_id).agg(F.max("received_at")).first()[0]
+        load_files(spark, held(batch_id).where(F.col("received_at") < F.lit(newest)), store)
+        last[:] = [batch_id]
         if on_batch is not None:
             on_batch(batch)
 
     _run(source.read(spark).writeStream.foreachBatch(load), out, "load")
+    if last:
+        load_files(spark, held(last[0]), store)
