@@ -6,8 +6,8 @@ length. Reading groups these by that id, orders them by segment number, checks t
 missing and that the total is right, and then takes off the framing.
 
 Spark's text writer and reader handle the files: records end with a blank line, and the
-next one begins with the version line, which together separate the rows. Files can be split
-and lie on any file system. The writer breaks chunks inside the version text, so that no
+next one begins with the version line, which together separate the rows. Files can lie on
+any file system. The writer breaks chunks inside the version text, so that no
 payload can be taken for a new record.
 """
 
@@ -87,11 +87,13 @@ def _records(page_id: int | None, url: str | None, payload: bytes, first: int |
                           WARC_Segment_Number=number, WARC_Segment_Total_Length=len(block) if number == len(starts) else None)
 
 
-def write(pages: DataFrame, path: str, date: str, min_revisit_bytes: int = 0, segment_bytes: int = 32_768) -> None:
+def write(pages: DataFrame, path: str, date: str, min_revisit_bytes: int = 0, segment_bytes: int = 32_768,
+          compression: str = "gzip") -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as WARC files to the new folder ``path``.
 
     The payload is the page's html in UTF-8, empty for NULL. Of equal payloads of at least
     ``min_revisit_bytes``, that of the smallest ``page_id`` is stored and the others revisit it. A
+    Files are compressed whole; with ``compression="none"`` Spark can split them. A
     record id must be unique, so of rows with the same ``page_id`` (or NULL) one is written.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html")).dropDuplicates(["page_id"])
@@ -108,7 +110,8 @@ def write(pages: DataFrame, path: str, date: str, min_revisit_bytes: int = 0, se
 
     written = pages.join(again, "page_id", "left").select(
         F.col("page_id").cast("string").alias("page_id"), "url", "html", F.col("first").cast("string").alias("first"))
-    written.mapInPandas(records, "record binary").select(F.col("record").cast("string").alias("value")).write.option("lineSep", END).text(path)
+    written.mapInPandas(records, "record binary").select(F.col("record").cast("string").alias("value")).write.option(
+        "lineSep", END).option("compression", compression).text(path)
 
 
 _PARSED = "record_id string, kind string, origin string, number int, total long, refers_to string, digest string, block binary, whole boolean"

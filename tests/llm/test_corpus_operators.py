@@ -174,7 +174,7 @@ PAGES = ["<p>one</p>", "<p>one</p>", None, "", MARKER * 50, "ü" * 50_000, "x" *
 def test_page_archive(spark, scratch, monkeypatch):
     rows = [(i, f"http://a.example/{i} \r\n", p, "clash") for i, p in enumerate(PAGES)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, first string").repartition(3)
-    warc_segments.write(pages, f"{scratch}/warc", "2000-01-01T00:00:00Z", segment_bytes=3000)
+    warc_segments.write(pages, f"{scratch}/warc", "2000-01-01T00:00:00Z", segment_bytes=3000, compression="none")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")  # so that files are split
     try:
         found = by_id(warc_segments.read(spark, f"{scratch}/warc"), "page_id")
