@@ -96,10 +96,13 @@ def write(pages: DataFrame, path: str, date: str, min_revisit_bytes: int = 0, se
     Files are compressed whole; with ``compression="none"`` Spark can split them. A
     record id must be unique, so of rows with the same ``page_id`` (or NULL) one is written.
     """
-    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html")).dropDuplicates(["page_id"])
-    keys = pages.select("page_id", F.sha2("html", 256).alias("key"), F.octet_length("html").alias("bytes")).where(F.col("bytes") >= min_revisit_bytes)
+    # With the digest at hand before rows are dealt out, only one shuffle carries the html.
+    html = F.coalesce("html", F.lit(""))
+    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", html.alias("html"), F.octet_length(html).alias("bytes"),
+                         F.sha2(html, 256).alias("key")).dropDuplicates(["page_id"])
+    keys = pages.where(F.col("bytes") >= min_revisit_bytes).select("page_id", "key")
     firsts = keys.groupBy("key").agg(F.min("page_id").alias("first"))
-    again = keys.join(firsts, "key").where("page_id <> first").select("page_id", "first")
+    again = keys.join(firsts, "key").where("page_id <> first").select("page_id", "first", F.col("key").alias("same"))
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -109,7 +112,7 @@ def write(pages: DataFrame, path: str, date: str, min_revisit_bytes: int = 0, se
                     None if pd.isna(page_id) else int(page_id), url, html.encode("utf-8", "replace"), None if pd.isna(first) else int(first), date, segment_bytes)]})
 
     written = pages.join(again, "page_id", "left").select(
-        F.col("page_id").cast("string").alias("page_id"), "url", "html", F.col("first").cast("string").alias("first"))
+        F.col("page_id").cast("string").alias("page_id"), "url", "html", F.when(F.col("key") == F.col("same"), F.col("first")).cast("string").alias("first"))
     written.mapInPandas(records, "record binary").select(F.col("record").cast("string").alias("value")).write.option(
         "lineSep", END).option("compression", compression).text(path)
 
