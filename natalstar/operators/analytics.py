@@ -433,3 +433,24 @@ def forecast_holdout(facts: DataFrame, last_train_year: int = 2003,
         F.greatest(pred, F.lit(0.0)).cast("double").alias("predicted"),
         F.col("actual").cast("bigint"),
     )
+
+
+def suppressed_cells(facts: DataFrame, smallest: int = 10) -> DataFrame:
+    """Cells of the facts ready for publication: births from 1 to ``smallest`` - 1 are hidden.
+
+    Where an area-year has exactly one such cell, its total would reveal it. There the cell with
+    the fewest births of at least ``smallest`` is hidden too. Exact repeats of a fact count once.
+    """
+    cell = ["state_id", "year", "education_id", "gender"]
+    totals = facts.distinct().groupBy(*cell).agg(F.sum("births").alias("births"))
+    area_year = Window.partitionBy("state_id", "year")
+    small = F.col("births").between(1, smallest - 1)
+    second = F.min(F.when(F.col("births") >= smallest, F.struct("births", "education_id", "gender"))).over(area_year)
+    placed = totals.select(*cell, "births", small.alias("small"), F.count_if(small).over(area_year).alias("hidden"), second.alias("second"))
+    status = (
+        F.when(F.col("births").isNull(), "missing")
+        .when(F.col("small"), "small")
+        .when((F.col("hidden") == 1) & (F.struct("births", "education_id", "gender") == F.col("second")), "complementary")
+        .otherwise("shown")
+    )
+    return placed.withColumn("status", status).select(*cell, "status", F.when(F.col("status") == "shown", F.col("births")).alias("births"))

@@ -326,6 +326,32 @@ def revisions(staging: DataFrame) -> DataFrame:
     )
 
 
+def revision_triangle(staging: DataFrame) -> DataFrame:
+    """Births of each data year as known at the end of every calendar year (UTC) since its first delivery.
+
+    Each cell counts with its latest row received by then. Only a cell's changes are summed,
+    one per calendar year in which it was delivered, and added up over the calendar.
+    """
+    known_year = F.year(F.to_utc_timestamp("received_at", F.current_timezone()))
+    latest = cells(staging).groupBy(*CELL, known_year.alias("known_year")).agg(
+        F.max(F.struct("received_at", "source_file", "line_no", "births"))["births"].alias("births"))
+    per_cell = Window.partitionBy(*CELL).orderBy("known_year")
+    steps = latest.select(
+        "year", "known_year", "births", F.lag("births").over(per_cell).alias("old"), (F.row_number().over(per_cell) == 1).alias("new"))
+    changes = steps.groupBy("year", "known_year").agg(
+        F.count_if("new").alias("cells"),
+        F.sum(F.col("births").isNotNull().cast("int") - F.col("old").isNotNull().cast("int")).alias("filled"),
+        F.sum(F.coalesce("births", F.lit(0)).cast("long") - F.coalesce("old", F.lit(0))).alias("births"))
+    last = staging.agg(F.max(known_year).alias("last"))
+    calendar = changes.groupBy("year").agg(F.min("known_year").alias("first")).join(F.broadcast(last)).select(
+        "year", F.explode(F.sequence("first", "last")).alias("known_year"))
+    by_year = Window.partitionBy("year").orderBy("known_year")
+    totals = calendar.join(changes, ["year", "known_year"], "left").select(
+        "year", "known_year", *[F.sum(c).over(by_year).alias(c) for c in ("cells", "filled", "births")])
+    births = totals.withColumn("births", F.when(F.col("filled") > 0, F.col("births")))
+    return births.select("year", "known_year", "cells", "births", (F.col("births") - F.lag("births").over(by_year)).alias("change"))
+
+
 def orphan_facts(facts: DataFrame, state_dim: DataFrame, education_dim: DataFrame,
                  year_dim: DataFrame) -> DataFrame:
     """Fact keys missing from their dimension, with the fact rows holding each."""

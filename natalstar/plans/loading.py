@@ -10,18 +10,20 @@ output folder as committed load folders on top of it (see
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalstar.functions.expressions import is_finite, name_key
 from natalstar.operators import report as R
 from natalstar.operators.load import NAME_ORDER, STAGED_ORDER, judge_files
+from natalstar.operators.load_reasons import broken_rules
 from natalstar.operators.members import stored_names
 from natalstar.session import new_output_dir
 from natalstar.sources import csv_lines
-from natalstar.sources.star_store import StarStore, rename
-from natalstar.sources.tables import FACT_SCHEMA, Star, read_table
+from natalstar.sources.star_store import StarStore, list_dirs, path_exists, rename
+from natalstar.sources.tables import CSV_COLUMNS, FACT_SCHEMA, Star, read_table
 
 
 def load_files(spark: SparkSession, batch: DataFrame, store: StarStore,
@@ -94,32 +96,29 @@ def report_after_staged_load(spark: SparkSession, folder: str) -> DataFrame:
     return R.consolidated(store.star(), 2147483647)
 
 
-def csv_file_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse the inbox CSV files and load each file onto the stored star, all or nothing.
+def load_lines(spark: SparkSession, lines: DataFrame, store: StarStore, quarantine: str) -> DataFrame:
+    """Parse the CSV ``lines`` of delivered files and load each file onto ``store``, all or nothing.
 
-    Lines that do not parse are written to a quarantine folder with their file,
-    line and reason, and their whole file is rejected. Files load in file-name
-    order.
+    Lines that do not parse are written to the folder ``quarantine`` with their file, line
+    and reason, and their whole file is rejected. Files load in file-name order. Returns
+    source_file, data_lines and accepted for every file.
     """
-    root = new_output_dir(spark, "csv_file_load")
-    lines = read_table(spark, folder, "registry_lines")
     parsed = csv_lines.parse(lines).cache()
     parsed.where(F.col("reason").isNotNull()).select(
         "source_file", "line_no", "line", "reason"
-    ).write.parquet(os.path.join(root, "quarantine"))
+    ).write.parquet(quarantine)
     broken = parsed.where(F.col("reason").isNotNull()).select("source_file").distinct()
     rows = (
         parsed.join(broken, "source_file", "left_anti")
         .drop("line", "reason")
         .withColumn("received_at", F.lit(None).cast("timestamp"))
     )
-    store = StarStore(spark, os.path.join(root, "star"), Star.read(spark, folder))
     verdicts = load_files(spark, rows, store, NAME_ORDER)
     data_lines = csv_lines.data_lines(lines).groupBy("source_file").agg(
         F.count("*").cast("int").alias("data_lines")
     )
     files = lines.select("source_file").distinct()
-    out = (
+    return (
         files.join(data_lines, "source_file", "left")
         .join(broken.withColumn("_broken", F.lit(True)), "source_file", "left")
         .join(verdicts.select("source_file", F.col("accepted").alias("_ok")), "source_file",
@@ -131,7 +130,54 @@ def csv_file_load(spark: SparkSession, folder: str) -> DataFrame:
             .alias("accepted"),
         )
     )
-    return out
+
+
+def csv_file_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the inbox lines of ``folder`` onto its stored star, file by file; one verdict per file."""
+    root = new_output_dir(spark, "csv_file_load")
+    store = StarStore(spark, os.path.join(root, "star"), Star.read(spark, folder))
+    return load_lines(spark, read_table(spark, folder, "registry_lines"), store, os.path.join(root, "quarantine"))
+
+
+def load_inbox(spark: SparkSession, inbox: str, star: str, glob: str = "*.csv", name: Column | None = None) -> DataFrame:
+    """Load the CSV files under the folder ``inbox`` into the star stored at ``star``.
+
+    The star starts empty and grows with every call. Files that have a verdict from an
+    earlier call are skipped, so a stopped load can be called again. Verdicts and
+    quarantined lines are kept beside the star. ``name`` names the files, by default by
+    their path. Returns the verdicts of all calls; :func:`stored_report` reports on the star.
+    """
+    schema = "source_file string, data_lines int, accepted boolean"
+    run, deliveries = uuid.uuid4().hex[:12], os.path.join(star, "deliveries")
+
+    def verdicts() -> DataFrame:
+        runs = [d for d in list_dirs(spark, deliveries) if path_exists(spark, os.path.join(d, "_SUCCESS"))]
+        return spark.read.schema(schema).parquet(*runs) if runs else spark.createDataFrame([], schema)
+
+    lines = csv_lines.read_delivered_files(spark, inbox, glob, name).join(verdicts(), "source_file", "left_anti")
+    load_lines(spark, lines, StarStore(spark, star), os.path.join(star, "quarantine", run)).write.parquet(os.path.join(deliveries, run))
+    return verdicts()
+
+
+def stored_report(spark: SparkSession, star: str) -> DataFrame:
+    """The typed consolidated report over every year of the star that loads have stored at ``star``."""
+    return R.consolidated(StarStore(spark, star).star(), 2147483647)
+
+
+def load_verdict_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Every load rule that each rejected staged file breaks."""
+    batch, star = read_table(spark, folder, "birth_staging"), Star.read(spark, folder)
+    return broken_rules(batch, star, judge_files(batch, star))
+
+
+def csv_multiline_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of the inbox files read with line breaks in quoted fields; others are quarantined."""
+    root = new_output_dir(spark, "csv_multiline_records")
+    parsed = csv_lines.parse_records(read_table(spark, folder, "registry_lines"))
+    parsed.write.parquet(os.path.join(root, "parsed"))
+    parsed = spark.read.parquet(os.path.join(root, "parsed"))
+    parsed.where("reason IS NOT NULL").select("source_file", "line_no", "line", "reason").write.parquet(os.path.join(root, "quarantine"))
+    return parsed.where("reason IS NULL").select("source_file", "line_no", "line_count", *CSV_COLUMNS)
 
 
 def csv_parse_rows(spark: SparkSession, folder: str) -> DataFrame:

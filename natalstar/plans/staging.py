@@ -96,6 +96,11 @@ def latest_cell_values(spark: SparkSession, folder: str) -> DataFrame:
     return Q.latest_cells(_staging(spark, folder))
 
 
+def births_revision_triangle(spark: SparkSession, folder: str) -> DataFrame:
+    """Births of each data year as known at the end of every calendar year since its first delivery."""
+    return Q.revision_triangle(_staging(spark, folder))
+
+
 def staging_vs_star_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Staged births (latest per cell) against stored births per area and year."""
     latest = Q.latest_cells(_staging(spark, folder))

@@ -152,3 +152,8 @@ def approx_age_quantiles_by_year(spark: SparkSession, folder: str) -> DataFrame:
 def approx_top_states_by_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Areas that dominate the staged feed, with approximate row counts."""
     return E.heavy_hitter_names(read_table(spark, folder, "birth_staging"))
+
+
+def suppressed_public_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored facts for publication, small cells hidden."""
+    return A.suppressed_cells(_facts(spark, folder))
