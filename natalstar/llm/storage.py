@@ -3,16 +3,35 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from natalstar.session import ensure_checkpoint_dir
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of each query when it ends, not when memory runs low."""
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEANUP)
+        else:
+            spark.conf.set(_CLEANUP, before)
+
 
 def saved(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as Parquet below the checkpoint folder and read again.
 
-    This cuts the lineage: what follows reads the table, also after executors are lost.
+    This cuts the lineage: what follows reads the table, also after executors are lost, so
+    the shuffle files behind it are deleted.
     """
     return saved_at(df, label)[0]
 
@@ -21,7 +40,8 @@ def saved_at(df: DataFrame, label: str) -> tuple[DataFrame, str]:
     """Like :func:`saved`, with the table's path, for :func:`forget`."""
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark)}/tables/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    with _shuffles_released(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path), path
 
 
