@@ -7,9 +7,8 @@ Bernoulli sampling and k-means, all computed on the executors.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,12 +42,11 @@ def approx_quantiles(values: DataFrame, key: str, value: str, qs=(0.5, 0.9),
 
 def age_quantiles_by_year(staging: DataFrame) -> DataFrame:
     """Approximate median and 90th percentile of staged mothers' mean age per year."""
-    lines = staging.dropDuplicates(["source_file", "line_no"])
-    ages = lines.where(
+    ages = staging.where(
         F.col("year").isNotNull()
         & F.col("mother_average_age").isNotNull()
         & is_finite("mother_average_age")
-    )
+    ).dropDuplicates(["source_file", "line_no"])
     return approx_quantiles(ages, "year", "mother_average_age")
 
 
@@ -60,42 +58,23 @@ def births_median_by_area(facts: DataFrame) -> DataFrame:
     )
 
 
-def _local_heavy_hitters(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Misra-Gries summary of one partition from its local counts: keep the
-        # k largest counters, each lowered by the (k+1)-th largest count. The
-        # summaries of all partitions add up to one with error <= rows / (k+1).
-        counts: dict[str, int] = {}
-        for pdf in batches:
-            for name, c in pdf["name"].value_counts(dropna=True).items():
-                counts[name] = counts.get(name, 0) + int(c)
-        ranked = sorted(counts.items(), key=lambda kv: -kv[1])
-        cut = ranked[k][1] if len(ranked) > k else 0
-        kept = [(n, c - cut) for n, c in ranked[:k] if c > cut]
-        yield pd.DataFrame(kept, columns=["name", "count"])
-
-    return summarise
-
-
-def heavy_hitter_names(staging: DataFrame, k: int = 4000, top: int = 20,
-                       share: float = 0.0075) -> DataFrame:
-    """Area names that dominate the staged rows, with approximate row counts.
-
-    Each partition is summarised on its own into at most ``k`` counters; only
-    those summaries are shuffled, never one row per staged line. The estimate
-    of a name is at most N/(k+1) below its true count, so returning the names
-    whose estimate exceeds ``share`` of N keeps every name above share + 1/(k+1)
-    and no name at or below ``share``.
+def heavy_hitter_names(staging: DataFrame, top: int = 20, share: float = 0.0075,
+                       tracked: int = 10_000) -> DataFrame:
+    """Area names with more than ``share`` of the staged rows, with approximate row counts.
+
+    The counts come from a mergeable sketch of ``tracked`` names, so only sketches are
+    shuffled. A count exceeds the true one by at most 3.5 / ``tracked`` of all rows.
     """
     names = staging.where(F.col("state").isNotNull()).select(name_key("state").alias("name"))
-    n = names.count()
-    summaries = names.mapInPandas(_local_heavy_hitters(k), "name string, count long")
-    merged = summaries.groupBy("name").agg(F.sum("count").alias("approx_rows"))
+    # No more than 1 / share names can have that share, give or take the sketch's error.
+    found = names.agg(F.count("*").alias("n"), F.expr(
+        f"approx_top_k(name, {math.ceil(2 / share)}, {tracked})").alias("frequent"))
     return (
-        merged.where(F.col("approx_rows") > F.lit(share * n))
-        .orderBy(F.col("approx_rows").desc(), F.col("name"))
+        found.select("n", F.explode("frequent").alias("f"))
+        .where(F.col("f.count") > share * F.col("n"))
+        .select(F.col("f.item").alias("state_name"), F.col("f.count").cast("bigint").alias("approx_rows"))
+        .orderBy(F.col("approx_rows").desc(), "state_name")
         .limit(top)
-        .select(F.col("name").alias("state_name"), F.col("approx_rows").cast("bigint"))
     )
 
 

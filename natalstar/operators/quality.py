@@ -146,11 +146,9 @@ def row_faults(df: DataFrame) -> DataFrame:
 def file_violations(staging: DataFrame) -> DataFrame:
     """Per delivered file: distinct lines and how many break each row-level rule.
 
-    Staging is hash-partitioned once by source_file; that partitioning serves both
-    dropping copies of (source_file, line_no) and the per-file aggregate.
+    Copies of a line meet in one task, whole files never do.
     """
-    lines = staging.repartition("source_file").dropDuplicates(LINE)
-    faults = row_faults(lines)
+    faults = row_faults(staging.dropDuplicates(LINE))
     out = faults.groupBy("source_file").agg(
         F.count("*").cast("int").alias("rows"),
         F.count_if("_null_key").cast("int").alias("null_key"),
@@ -164,7 +162,7 @@ def file_violations(staging: DataFrame) -> DataFrame:
 
 def duplicated_lines(staging: DataFrame) -> DataFrame:
     """Files with lines ingested more than once: lines repeated and extra copies."""
-    per_line = staging.repartition("source_file").groupBy(*LINE).agg(F.count("*").alias("n"))
+    per_line = staging.groupBy(*LINE).agg(F.count("*").alias("n"))
     return (
         per_line.where(F.col("n") > 1)
         .groupBy("source_file")

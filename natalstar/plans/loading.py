@@ -22,7 +22,7 @@ from natalstar.operators.load_reasons import broken_rules
 from natalstar.operators.members import stored_names
 from natalstar.session import new_output_dir
 from natalstar.sources import csv_lines
-from natalstar.sources.star_store import StarStore, list_dirs, path_exists, rename
+from natalstar.sources.star_store import StarStore, list_dirs, path_exists, rename, write_by_year
 from natalstar.sources.tables import CSV_COLUMNS, FACT_SCHEMA, Star, read_table
 
 
@@ -214,13 +214,10 @@ def latest_revision_upsert(spark: SparkSession, folder: str) -> DataFrame:
     out = os.path.join(new_output_dir(spark, "latest_revision_upsert"), "birth_fact")
     fact_cols = [f.name for f in FACT_SCHEMA.fields]
     grain = ["state_id", "education_id", "year", "gender"]
-    (
+    write_by_year(
         facts.groupBy(*grain)
         .agg(F.max(F.struct("births", "age", "weight")).alias("w"))
-        .select(*grain, "w.births", "w.age", "w.weight")
-        .sortWithinPartitions("year")
-        .write.partitionBy("year").parquet(out)
-    )
+        .select(*grain, "w.births", "w.age", "w.weight"), out)
 
     staged = staging.where(
         F.col("state").isNotNull() & F.col("year").isNotNull() & F.col("gender").isNotNull()
@@ -264,12 +261,5 @@ def latest_revision_upsert(spark: SparkSession, folder: str) -> DataFrame:
     # partitions they are read from.
     staged_out = out + "_touched"
     winners.write.parquet(staged_out)
-    (
-        spark.read.parquet(staged_out).select(*fact_cols)
-        .sortWithinPartitions("year")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(out)
-    )
+    write_by_year(spark.read.parquet(staged_out).select(*fact_cols), out, "overwrite")
     return spark.read.schema(FACT_SCHEMA).parquet(out).select(*fact_cols)

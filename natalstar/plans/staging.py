@@ -15,6 +15,7 @@ from natalstar.functions.expressions import is_leap
 from natalstar.operators import members as M
 from natalstar.operators import quality as Q
 from natalstar.session import new_output_dir
+from natalstar.sources.star_store import write_by_year
 from natalstar.sources.tables import STAGING_SCHEMA, read_table
 
 
@@ -126,17 +127,9 @@ def fact_year_partition_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the stored facts as a year-partitioned Parquet folder; rows per partition.
 
     Only the partitions being written are replaced (dynamic partition overwrite).
-    Each task sorts its rows by year and writes one file per year it holds, so
-    the write keeps the scan's parallelism instead of funnelling a year into a task.
     """
     facts = read_table(spark, folder, "birth_fact")
     out = os.path.join(new_output_dir(spark, "fact_year_partition_export"), "birth_fact")
-    (
-        facts.sortWithinPartitions("year")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(out)
-    )
+    write_by_year(facts, out, "overwrite")
     back = spark.read.parquet(out)
     return back.groupBy(F.col("year").cast("int").alias("year")).agg(F.count("*").alias("rows"))

@@ -2,19 +2,21 @@
 
 Layout under ``root``::
 
-    loads/<load_id>/state_dim        members a load added
-    loads/<load_id>/year_dim
-    loads/<load_id>/education_dim
-    loads/<load_id>/birth_fact       facts a load added, partitioned by year, each with
-                                     the source_file and line_no it was loaded from
-    loads/<load_id>/verdicts         one row per file the load decided
-    loads/<load_id>/_COMMITTED       written last; a load without it never happened
+    state_dim/load=<id>          members a load added
+    year_dim/load=<id>
+    education_dim/load=<id>
+    birth_fact/load=<id>/year=.. facts a load added, each with the source_file and line_no
+                                 it was loaded from
+    new_members/load=<id>        the file that added each member
+    verdicts/load=<id>           one row per file the load decided
+    commits/<id>                 written last; a load without it never happened
 
 The current star is a read-only *base* star (any folder of the four tables, or
 nothing) plus every committed load. Members are written before facts and the
 commit marker after both, so a load stopped half-way leaves files that no
 reader sees, and a restart re-judges exactly the files no committed load
-decided. Nothing is ever deleted or rewritten.
+decided. Nothing is ever deleted or rewritten. Each table is read in one scan,
+however many loads it has.
 """
 
 from __future__ import annotations
@@ -32,10 +34,12 @@ from natalstar.sources.tables import (
     Star,
 )
 
-MARKER = "_COMMITTED"
 VERDICT_SCHEMA = (
     "source_file string, received_at timestamp, data_rows int, accepted boolean, reason string"
 )
+MEMBER_SCHEMA = "kind string, member_key string, member_name string, first_file string"
+LINE_SCHEMA = "source_file string, line_no int, " + ", ".join(
+    f"{f.name} {f.dataType.simpleString()}" for f in FACT_SCHEMA.fields)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -68,6 +72,16 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return fs.rename(s, d)
 
 
+def write_by_year(rows: DataFrame, path: str, mode: str = "error") -> None:
+    """Write ``rows`` partitioned by year; ``overwrite`` replaces only the years in ``rows``.
+
+    Rows of a year come together first, in as many tasks as its size needs, so a year
+    gets few files of a good size.
+    """
+    rows.hint("rebalance", "year").write.mode(mode).option(
+        "partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
+
+
 class StarStore:
     """A base star plus committed loads under ``root``."""
 
@@ -77,27 +91,24 @@ class StarStore:
         self.base = base if base is not None else Star.empty(spark)
 
     def committed(self) -> list[str]:
-        loads = os.path.join(self.root, "loads")
-        return [d for d in list_dirs(self.spark, loads)
-                if path_exists(self.spark, os.path.join(d, MARKER))]
-
-    def _read(self, name: str, schema) -> list[DataFrame]:
-        out = []
-        for d in self.committed():
-            p = os.path.join(d, name)
-            if path_exists(self.spark, p):
-                df = self.spark.read.schema(schema).parquet(p)
-                out.append(df.select(*[f.name for f in schema.fields]))
-        return out
+        """Ids of the committed loads."""
+        fs, folder = _fs(self.spark, os.path.join(self.root, "commits"))
+        return sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
+
+    def _loaded(self, table: str, schema) -> DataFrame:
+        """The rows that committed loads have added to ``table``."""
+        empty = self.spark.createDataFrame([], schema)
+        folder = os.path.join(self.root, table)
+        loads = [os.path.join(folder, f"load={i}") for i in self.committed()]
+        if not loads:
+            return empty
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(*loads).select(*empty.columns)
 
     def star(self) -> Star:
         """The current star: base plus committed loads."""
 
         def merged(base: DataFrame, name: str, schema) -> DataFrame:
-            out = base.select(*[f.name for f in schema.fields])
-            for part in self._read(name, schema):
-                out = out.unionByName(part)
-            return out
+            return base.select(*schema.names).unionByName(self._loaded(name, schema))
 
         return Star(
             merged(self.base.state_dim, "state_dim", STATE_DIM_SCHEMA),
@@ -108,56 +119,34 @@ class StarStore:
 
     def fact_lines(self) -> DataFrame:
         """Facts added by committed loads with the delivered line each came from."""
-        schema = "source_file string, line_no int, " + ", ".join(
-            f"{f.name} {f.dataType.simpleString()}" for f in FACT_SCHEMA.fields)
-        out = self.spark.createDataFrame([], schema)
-        for d in self.committed():
-            out = out.unionByName(self.spark.read.schema(schema).parquet(
-                os.path.join(d, "birth_fact")).select(*[c.split(" ")[0] for c in
-                                                        schema.split(", ")]))
-        return out
+        return self._loaded("birth_fact", LINE_SCHEMA)
 
     def new_members(self) -> DataFrame:
         """Members added by committed loads, with the file that added each."""
-        schema = "kind string, member_key string, member_name string, first_file string"
-        out = self.spark.createDataFrame([], schema)
-        for d in self.committed():
-            p = os.path.join(d, "new_members")
-            if path_exists(self.spark, p):
-                out = out.unionByName(self.spark.read.schema(schema).parquet(p))
-        return out
+        return self._loaded("new_members", MEMBER_SCHEMA)
 
     def verdicts(self) -> DataFrame:
         """Verdicts of every committed load."""
-        out = self.spark.createDataFrame([], VERDICT_SCHEMA)
-        for d in self.committed():
-            out = out.unionByName(self.spark.read.schema(VERDICT_SCHEMA).parquet(
-                os.path.join(d, "verdicts")))
-        return out
+        return self._loaded("verdicts", VERDICT_SCHEMA)
 
     def commit(self, verdicts: DataFrame, state_members: DataFrame, year_members: DataFrame,
-               education_members: DataFrame, facts: DataFrame,
-               new_members: DataFrame | None = None) -> str:
+               education_members: DataFrame, facts: DataFrame, new_members: DataFrame) -> str:
         """Write one load: members, then facts by year, then verdicts and the marker.
 
-        ``new_members`` (kind, member_key, member_name, first_file), when given, is
-        kept beside the dimensions as a record of which file added each member.
+        ``new_members`` (kind, member_key, member_name, first_file) is kept beside the
+        dimensions as a record of which file added each member. Returns the load's id.
         """
-        load_dir = os.path.join(self.root, "loads", uuid.uuid4().hex[:16])
-        if new_members is not None:
-            new_members.write.parquet(os.path.join(load_dir, "new_members"))
-        state_members.select("state_id", "state_name").write.parquet(
-            os.path.join(load_dir, "state_dim"))
-        year_members.select("year", "is_leap").write.parquet(os.path.join(load_dir, "year_dim"))
-        education_members.select("education_id", "education_name").write.parquet(
-            os.path.join(load_dir, "education_dim"))
-        (
-            facts.select("source_file", "line_no", *[f.name for f in FACT_SCHEMA.fields])
-            .sortWithinPartitions("year")
-            .write.partitionBy("year")
-            .parquet(os.path.join(load_dir, "birth_fact"))
-        )
-        verdicts.select("source_file", "received_at", "data_rows", "accepted", "reason").write \
-            .parquet(os.path.join(load_dir, "verdicts"))
-        write_marker(self.spark, os.path.join(load_dir, MARKER))
-        return load_dir
+        load = uuid.uuid4().hex[:16]
+
+        def path(table: str) -> str:
+            return os.path.join(self.root, table, f"load={load}")
+
+        new_members.write.parquet(path("new_members"))
+        state_members.select("state_id", "state_name").write.parquet(path("state_dim"))
+        year_members.select("year", "is_leap").write.parquet(path("year_dim"))
+        education_members.select("education_id", "education_name").write.parquet(path("education_dim"))
+        write_by_year(facts.select("source_file", "line_no", *FACT_SCHEMA.names), path("birth_fact"))
+        verdicts.select("source_file", "received_at", "data_rows", "accepted", "reason").write.parquet(
+            path("verdicts"))
+        write_marker(self.spark, os.path.join(self.root, "commits", load))
+        return load

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from natalstar.functions.expressions import name_key
 from natalstar.operators import quality as Q
 from natalstar.operators.members import stored_names
+from natalstar.sources.star_store import write_by_year
 from natalstar.sources.tables import STAGING_SCHEMA
 
 LINE = ["source_file", "line_no"]
@@ -130,7 +131,7 @@ def _per_file_counts(spark: SparkSession, source: StreamSource, out: str, name:
         staged = os.path.join(out, "_upserts", name, f"batch={batch_id}")
         merged.write.mode("overwrite").parquet(staged)
         (
-            spark.read.parquet(staged).sortWithinPartitions(partition)
+            spark.read.parquet(staged).hint("rebalance", partition)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition).parquet(table)
         )
@@ -199,11 +200,7 @@ def latest_cell_values(spark: SparkSession, source: StreamSource, out: str) -> D
         # Materialise before overwriting the partitions the merge reads.
         staged = os.path.join(out, "_upserts", f"batch={batch_id}")
         merged.write.mode("overwrite").parquet(staged)
-        (
-            spark.read.parquet(staged).sortWithinPartitions("year")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year").parquet(table)
-        )
+        write_by_year(spark.read.parquet(staged), table, "overwrite")
 
     _run(source.read(spark).writeStream.foreachBatch(upsert), out, "cells")
     return _read_batches(spark, table, CELL_SCHEMA).select(
