@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before has kept, and the
 folder of the tables, and returns a DataFrame. All but the last return documents, in the
-columns they came in.
+columns they came in. Documents are told apart by ``doc_id``: those without one are left
+out when near copies are removed, and of rows that share one, one stays.
 """
 
 from __future__ import annotations

@@ -92,7 +92,7 @@ def write(pages: DataFrame, path: str, date: str, min_revisit_bytes: int = 0, se
     """Write ``pages`` (``page_id``, ``url``, ``html``) as WARC files to the new folder ``path``.
 
     The payload is the page's html in UTF-8, empty for NULL. Of equal payloads of at least
-    ``min_revisit_bytes``, that of the smallest ``page_id`` is stored and the others revisit it. A
+    ``min_revisit_bytes``, that of the smallest ``page_id`` is stored and the others revisit it.
     Files are compressed whole; with ``compression="none"`` Spark can split them. A
     record id must be unique, so of rows with the same ``page_id`` (or NULL) one is written.
     """
