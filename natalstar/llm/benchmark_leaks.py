@@ -2,13 +2,16 @@
 
 Words are weighted by their inverse frequency over the passages of all documents. A
 distributed randomised SVD of the items' TF-IDF vectors gives the latent space. Windows
-over every document, as long as the items, are projected into it and compared with the
-items by cosine. Candidates are checked word by word: the longest common subsequence must
-hold most of the item, and enough of its answer, the closing sentence.
+over every document, half as long again as the items, are candidates if they hold enough
+of an item's rarest words. They are projected into the latent space and compared with the
+item. What is left is checked word by word: the longest common subsequence must hold most
+of the item, and enough of its answer, the closing sentence.
 
-A window's cosine with any item is at most the root of the share of its weight that lies
-on words of the benchmark. Running sums give that share for all windows at once, so only
-the few that can reach the threshold are projected.
+Neither of the first two steps can lose a window that the last would accept. If most of an
+item's words are there, so are some of any few more than may be missing. And the product of
+two TF-IDF vectors is at most that of their latent parts plus that of the lengths of what
+lies outside, so it can be held against the least product that most of the item's words
+give, however many items share the latent space and whatever else the window holds.
 
 The benchmark is a stated set of queries: it is taken in blocks of bounded size, each
 compared with all documents.
@@ -38,8 +41,15 @@ MIN_WORDS = 8
 #: Words of a passage in which words are counted once for their inverse frequency.
 PASSAGE_WORDS = 32
 DOCS_AT_ONCE = 500
-#: Lengths of windows; an item is looked for in windows of the next length.
+#: Words of windows projected at once.
+WORDS_AT_ONCE = 30_000
+#: Lengths of items, rounded up. Windows begin at every quarter of that and are six quarters long.
 LENGTHS = [12, 16, 24, 32, 48, 64, 96, 128, 192, 256, 384, 512, 768, 1024]
+WINDOW_STEPS = 6
+#: One in so many of the words that must be there is looked for among the item's rarest.
+HITS_OF_NEEDED = 5
+#: Part of the vectors' lengths that single precision may take from their product.
+ROUNDING = 0.01
 
 
 def _words(text: str | None) -> np.ndarray:
@@ -62,6 +72,12 @@ def _place(words: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
     return np.where(vocabulary[at] == words, at, -1)
 
 
+def _ranges(first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` up to its ``end``, one range after the other."""
+    size = end - first
+    return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
 def common_words(a: list[int], b: list[int]) -> int:
     """Length of the longest common subsequence, with one bit per word of ``a``."""
     where: dict[int, int] = defaultdict(int)
@@ -76,52 +92,67 @@ def common_words(a: list[int], b: list[int]) -> int:
 
 @dataclass
 class LatentIndex:
-    """Items of one block in the latent space."""
+    """Items of one block in the latent space, and where to find them by their rarest words."""
 
     vocabulary: np.ndarray
     weights: np.ndarray
-    unknown: float
     basis: np.ndarray
     items: pd.DataFrame
     vectors: np.ndarray
-
-    def windows(self, place: np.ndarray, cosine: float) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """Candidates among the words at ``place``: window length, step, first words and item rows."""
-        squares = np.where(place >= 0, self.weights[place], self.unknown) ** 2
-        total = np.concatenate([[0], np.cumsum(squares)])
-        known = np.concatenate([[0], np.cumsum(np.where(place >= 0, squares, 0))])
-        for length, rows in self.items.groupby("window").indices.items():
-            step = length // 4
-            starts = np.arange(0, max(len(place) - length // 2, 1), step)
-            ends = np.minimum(starts + length, len(place))
-            hope = (known[ends] - known[starts] >= cosine**2 * (total[ends] - total[starts])) & (known[ends] > known[starts])
-            starts, ends = starts[hope], ends[hope]
-            for lo in range(0, len(starts), 2000):
-                some = starts[lo : lo + 2000]
-                spot = some[:, None] + np.arange(length)
-                inside = spot < ends[lo : lo + 2000, None]
-                near = np.where(inside, place[np.minimum(spot, len(place) - 1)], -1)
-                vectors, norm = self._project(near)
-                window, item = np.nonzero(vectors @ self.vectors[rows].T >= cosine * np.sqrt(norm + self._strange(near, inside))[:, None])
-                if len(window):
-                    yield length, step, some[window], rows[item]
-
-    def _strange(self, near: np.ndarray, inside: np.ndarray) -> np.ndarray:
-        return ((near < 0) & inside).sum(axis=1) * self.unknown**2
-
-    def _project(self, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Latent vectors of windows and their squared TF-IDF length on known words."""
-        row, column = np.nonzero(near >= 0)
-        pair, count = np.unique(row * len(self.vocabulary) + near[row, column], return_counts=True)
-        row, word = pair // len(self.vocabulary), pair % len(self.vocabulary)
+    outside: np.ndarray
+    lengths: np.ndarray
+    key_items: np.ndarray
+    key_ends: np.ndarray
+
+    def windows(self, place: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Candidates among the words at ``place`` of documents with these ``ends``: item, document, first word and end."""
+        item, doc, low = self._with_rare_words(place, ends)
+        high = np.minimum(low + self.items["span"].to_numpy()[item], ends[doc])
+        for some in np.split(np.arange(len(item)), np.flatnonzero(np.diff(np.cumsum(high - low) // WORDS_AT_ONCE)) + 1):
+            near = self._near(place, item[some], low[some], high[some])
+            yield from zip(*(x[some][near].tolist() for x in (item, doc, low, high)))
+
+    def _with_rare_words(self, place: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Items, documents and first words of the windows that hold enough of an item's rarest words."""
+        hits, step, span = (self.items[c].to_numpy() for c in ("hits", "step", "span"))
+        at = np.flatnonzero(place >= 0)
+        first, end = self.key_ends[place[at]], self.key_ends[place[at] + 1]
+        at, key = np.repeat(at, end - first), _ranges(first, end)
+        item, at = np.divmod(np.sort(self.key_items[key] * len(place) + at), len(place))
+        last = np.arange(len(at)) + hits[item] - 1
+        inside = np.flatnonzero(last < len(at))
+        inside = inside[(item[last[inside]] == item[inside]) & (at[last[inside]] - at[inside] < span[item[inside]])]
+        item, at, last = item[inside], at[inside], at[last[inside]]
+        doc = np.searchsorted(ends, at, side="right")
+        start, step, span = np.concatenate([[0], ends])[doc], step[item], span[item]
+        found = []
+        for back in range(WINDOW_STEPS):
+            low = start + ((at - start) // step - back) * step
+            holds = (low >= start) & (last < np.minimum(low + span, ends[doc]))
+            found.append((item * len(place) + low)[holds])
+        item, low = np.divmod(np.unique(np.concatenate(found)), len(place))
+        return item, np.searchsorted(ends, low, side="right"), low
+
+    def _near(self, place: np.ndarray, item: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Whether the latent vectors allow each window to hold its item."""
+        vectors, outside, lengths = self.project(np.repeat(np.arange(len(low)), high - low), place[_ranges(low, high)], len(low))
+        most = np.einsum("ij,ij->i", vectors, self.vectors[item]) + outside * self.outside[item]
+        return most >= self.items["least"].to_numpy()[item] - ROUNDING * lengths * self.lengths[item]
+
+    def project(self, row: np.ndarray, place: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Latent vectors of texts, the lengths of what lies outside, and of the whole TF-IDF vectors.
+
+        The texts are given by the ``row`` and ``place`` of each word; only those of the vocabulary count.
+        """
+        pair, count = np.unique((row * len(self.vocabulary) + place)[place >= 0], return_counts=True)
+        row, word = np.divmod(pair, len(self.vocabulary))
         value = count * self.weights[word]
         starts = np.flatnonzero(np.diff(row, prepend=-1))
-        vectors = np.zeros((len(near), self.basis.shape[1]), dtype=np.float32)
-        norm = np.zeros(len(near))
+        vectors, squares = np.zeros((rows, self.basis.shape[1]), dtype=np.float32), np.zeros(rows)
         if len(starts):
             vectors[row[starts]] = np.add.reduceat(self.basis[word] * value[:, None].astype(np.float32), starts)
-            norm[row[starts]] = np.add.reduceat(value**2, starts)
-        return vectors, norm
+            squares[row[starts]] = np.add.reduceat(value**2, starts)
+        return vectors, np.sqrt(np.maximum(squares - np.square(vectors).sum(axis=1), 0)), np.sqrt(squares)
 
 
 def _frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
@@ -172,7 +203,7 @@ def _latent_basis(items: DataFrame, vocabulary: np.ndarray, weights: np.ndarray)
     return basis[:, (values > 1e-9 * values[0]) & (np.arange(len(values)) < LATENT)].astype(np.float32)
 
 
-def _index(docs: DataFrame, block: DataFrame) -> LatentIndex | None:
+def _index(docs: DataFrame, block: DataFrame, similarity: float) -> LatentIndex | None:
     items = block.toPandas().sort_values(["item_id", "text"]).reset_index(drop=True)
     items["words"] = [_words(t) for t in items["text"]]
     items["answer"] = [_answer(t) for t in items["text"]]
@@ -181,54 +212,56 @@ def _index(docs: DataFrame, block: DataFrame) -> LatentIndex | None:
     vocabulary = np.unique(np.concatenate(items["words"].to_list()))
     found, passages = _frequencies(docs, vocabulary)
     weights = np.log((passages + 1) / (found + 1)) + 1e-3
+    size = items["words"].map(len).to_numpy()
     lengths = np.array([*LENGTHS, *(2 ** np.arange(11, 40))])
-    items["window"] = [int(lengths[np.searchsorted(lengths, len(w))]) for w in items["words"]]
-    index = LatentIndex(vocabulary, weights, float(np.log(passages + 1) + 1e-3), _latent_basis(block, vocabulary, weights), items, np.empty(0))
-    vectors = []
-    for words in items["words"]:
-        vector, norm = index._project(_place(words, vocabulary)[None, :])
-        vectors.append(vector[0] / np.sqrt(norm[0]))
-    index.vectors = np.stack(vectors)
+    items["step"] = lengths[np.searchsorted(lengths, size)] // 4
+    items["span"] = WINDOW_STEPS * items["step"]
+    items["needed"] = np.maximum(np.ceil(similarity * size - 1e-9), 1).astype(int)
+    items["hits"] = -(-items["needed"] // HITS_OF_NEEDED)
+    places = [_place(w, vocabulary) for w in items["words"]]
+    least, keys = [], []
+    for place, needed, hits in zip(places, items["needed"], items["hits"]):
+        _, word, count = np.unique(place, return_inverse=True, return_counts=True)
+        least.append(np.sort(count[word] * weights[place] ** 2)[:needed].sum())
+        keys.append(np.unique(place[np.argsort(-weights[place], kind="stable")][: len(place) - needed + hits]))
+    items["least"] = least
+    key_words, key_items = np.concatenate(keys), np.repeat(np.arange(len(items)), [len(k) for k in keys])
+    key_ends = np.concatenate([[0], np.cumsum(np.bincount(key_words, minlength=len(vocabulary)))])
+    none = np.empty(0)
+    index = LatentIndex(vocabulary, weights, _latent_basis(block, vocabulary, weights), items, none, none, none,
+                        key_items[np.argsort(key_words, kind="stable")], key_ends)
+    index.vectors, index.outside, index.lengths = index.project(np.repeat(np.arange(len(items)), size), np.concatenate(places), len(items))
     return index
 
 
-def _search(docs: DataFrame, index: LatentIndex, cosine: float, similarity: float, answer: float) -> DataFrame:
+def _search(docs: DataFrame, index: LatentIndex, answer: float) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def leaks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = shared.value
+        item_words, answers, needed = ([*index.items[c]] for c in ("words", "answer", "needed"))
         for batch in batches:
             for i in range(0, len(batch), DOCS_AT_ONCE):
                 some = batch.iloc[i : i + DOCS_AT_ONCE]
                 words = [_words(t) for t in some["text"]]
                 ends = np.cumsum([len(w) for w in words])
                 stream = np.concatenate(words)
-                best: dict[tuple[int, int], tuple[float, int]] = {}
-                if len(stream):
-                    for length, step, starts, items in index.windows(_place(stream, index.vocabulary), cosine):
-                        for start, item in zip(starts, items):
-                            _check(index, stream, ends, int(start) - step, int(start) + length + step, int(item), similarity, answer, best)
-                rows = [(some["doc_id"].iat[d], index.items["item_id"].iat[k], share, at) for (d, k), (share, at) in best.items()]
+                best: dict[tuple[int, int], tuple[int, int]] = {}
+                for item, doc, low, high in index.windows(_place(stream, index.vocabulary), ends):
+                    most = best.get((doc, item), (needed[item] - 1,))[0]
+                    if most == len(item_words[item]):
+                        continue
+                    part, closing = stream[low:high].tolist(), answers[item].tolist()
+                    common = common_words(item_words[item].tolist(), part)
+                    if common > most and common_words(closing, part) >= answer * len(closing):
+                        best[doc, item] = common, low - int(ends[doc]) + len(words[doc])
+                rows = [(some["doc_id"].iat[d], index.items["item_id"].iat[k], common / len(item_words[k]), at) for (d, k), (common, at) in best.items()]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "similarity", "first_word"])
 
     return docs.select("doc_id", "text").mapInPandas(leaks, "doc_id long, item_id long, similarity double, first_word long")
 
 
-def _check(index: LatentIndex, stream: np.ndarray, ends: np.ndarray, low: int, high: int, item: int, similarity: float, answer: float,
-           best: dict[tuple[int, int], tuple[float, int]]) -> None:
-    """Compare an item with the part of each document between the words ``low`` and ``high``."""
-    words, closing = (index.items[c].iat[item].tolist() for c in ("words", "answer"))
-    doc = int(np.searchsorted(ends, max(low, 0), side="right"))
-    while doc < len(ends) and (first := int(ends[doc - 1]) if doc else 0) < high:
-        if best.get((doc, item), (0.0,))[0] < 1:
-            part = stream[max(low, first) : min(high, int(ends[doc]))].tolist()
-            share = common_words(words, part) / len(words)
-            if share >= similarity and share > best.get((doc, item), (0.0,))[0] and common_words(closing, part) >= answer * len(closing):
-                best[doc, item] = share, max(low, first) - first
-        doc += 1
-
-
-def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.6, similarity: float = 0.8, answer: float = 0.5) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, answer: float = 0.5) -> DataFrame:
     """Items of ``benchmark`` (``item_id``, ``text``) found in ``docs`` (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``item_id``, ``similarity`` (the part of the item's words that the
@@ -244,9 +277,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.6, simil
     blocks = items.count() // BLOCK_ITEMS + 1
     found = []
     for block in range(blocks):
-        index = _index(docs, items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block))
+        index = _index(docs, items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block), similarity)
         if index:
-            found.append(_search(docs, index, cosine, similarity, answer))
+            found.append(_search(docs, index, answer))
     if not found:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, similarity double, first_word long")
     result = found[0]

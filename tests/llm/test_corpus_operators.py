@@ -232,6 +232,26 @@ def test_benchmark_leaks(spark, docs, nothing, unnamed, monkeypatch):
     assert benchmark_leaks.find_leaks(unnamed, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_among_many_items_equal_brute_force(spark):
+    """More items than the latent space has dimensions, copied or reworded as far as the limit allows."""
+    rng = np.random.default_rng(8)
+    words = np.array([f"w{i}" for i in range(6000)])
+    usual = 1 / np.arange(5, 6005)
+    items = [rng.choice(words, int(n), p=usual / usual.sum()).tolist() for n in rng.integers(15, 60, 1200)]
+    texts = []
+    for i, item in enumerate(items[::8]):
+        copy = list(item)
+        for at in rng.permutation(len(item))[: [0, len(item) // 5, len(item) // 5 + 1][i % 3]]:
+            copy[at] = f"new{at}"
+        texts.append([*(f"other{k}" for k in range(len(item) // 8)), *copy, *rng.choice(words[:50], len(item) // 8)])
+    want = {(d, k) for d, text in enumerate(texts) for k, item in enumerate(items)
+            if len(set(item) & set(text)) > 4 and benchmark_leaks.common_words(item, text) >= 0.8 * len(item)}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = benchmark_leaks.find_leaks(docs, benchmark).collect()
+    assert len(want) >= 100 and {(r.doc_id, r.item_id) for r in found} == want
+
+
 def test_common_subsequence_length():
     for _ in range(50):
         a, b = (RNG.integers(0, 6, int(RNG.integers(0, 30))).tolist() for _ in range(2))
