@@ -252,6 +252,22 @@ def test_leaks_among_many_items_equal_brute_force(spark):
     assert len(want) >= 100 and {(r.doc_id, r.item_id) for r in found} == want
 
 
+def test_items_reworded_up_to_the_limit_are_found(spark):
+    """Also when common words that no item has stand in and around them."""
+    rng = np.random.default_rng(9)
+    items = [[f"w{k}" for k in rng.integers(0, 900, 35)] for _ in range(60)]
+    rows = []
+    for i, item in enumerate(items):
+        copy = list(item)
+        for at in rng.permutation(35)[: 7 + i % 2]:
+            copy[at] = "usual"
+        rows.append((i, " ".join(["common"] * (i % 12) + copy + ["frequent"] * 40)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = benchmark_leaks.find_leaks(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.similarity) for r in found} == {(i, i, 0.8) for i in range(0, 60, 2)}
+
+
 def test_common_subsequence_length():
     for _ in range(50):
         a, b = (RNG.integers(0, 6, int(RNG.integers(0, 30))).tolist() for _ in range(2))
