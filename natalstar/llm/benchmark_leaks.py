@@ -36,8 +36,8 @@ from natalstar.llm.storage import saved
 BLOCK_ITEMS = 5000
 #: Dimensions of the latent space, and those drawn besides for precision.
 LATENT, EXTRA = 256, 16
-#: Items with fewer words can't be told from chance and are not searched for.
-MIN_WORDS = 8
+#: Items with fewer words can't be told from chance when reworded: all their words must stand side by side.
+MIN_REWORDED = 8
 #: Words of a passage in which words are counted once for their inverse frequency.
 PASSAGE_WORDS = 32
 DOCS_AT_ONCE = 500
@@ -126,7 +126,7 @@ class LatentIndex:
         doc = np.searchsorted(ends, at, side="right")
         start, step, span = np.concatenate([[0], ends])[doc], step[item], span[item]
         found = []
-        for back in range(WINDOW_STEPS):
+        for back in range(max(WINDOW_STEPS, MIN_REWORDED)):
             low = start + ((at - start) // step - back) * step
             holds = (low >= start) & (last < np.minimum(low + span, ends[doc]))
             found.append((item * len(place) + low)[holds])
@@ -214,9 +214,10 @@ def _index(docs: DataFrame, block: DataFrame, similarity: float) -> LatentIndex
     weights = np.log((passages + 1) / (found + 1)) + 1e-3
     size = items["words"].map(len).to_numpy()
     lengths = np.array([*LENGTHS, *(2 ** np.arange(11, 40))])
-    items["step"] = lengths[np.searchsorted(lengths, size)] // 4
-    items["span"] = WINDOW_STEPS * items["step"]
-    items["needed"] = np.maximum(np.ceil(similarity * size - 1e-9), 1).astype(int)
+    exact = size < MIN_REWORDED
+    items["step"] = np.where(exact, 1, lengths[np.searchsorted(lengths, size)] // 4)
+    items["span"] = np.where(exact, size, WINDOW_STEPS * items["step"])
+    items["needed"] = np.where(exact, size, np.maximum(np.ceil(similarity * size - 1e-9), 1)).astype(int)
     items["hits"] = -(-items["needed"] // HITS_OF_NEEDED)
     places = [_place(w, vocabulary) for w in items["words"]]
     least, keys = [], []
@@ -267,12 +268,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, a
     Returns ``doc_id``, ``item_id``, ``similarity`` (the part of the item's words that the
     document has in order, at least ``similarity``) and ``first_word`` (where to look, counted
     in words from 0). At least the part ``answer`` of the item's closing sentence must be there
-    too. Items without an id or with fewer than ``MIN_WORDS`` words are left out; NULL and empty
-    texts have no leaks. Repeated rows are found each.
+    too. Items with fewer than ``MIN_REWORDED`` words are found where they stand word for word.
+    Items without an id or without words are left out; NULL and empty texts have no leaks.
+    Repeated rows are found each.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    long_enough = F.regexp_count("text", F.lit(r"[A-Za-z0-9\x80-\x{10FFFF}]+")) >= MIN_WORDS
-    items = saved(benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").where(long_enough).select(
+    has_words = F.regexp_like("text", F.lit(r"[A-Za-z0-9\x80-\x{10FFFF}]"))
+    items = saved(benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").where(has_words).select(
         F.col("item_id").cast("long").alias("item_id"), "text").distinct(), "benchmark")
     blocks = items.count() // BLOCK_ITEMS + 1
     found = []

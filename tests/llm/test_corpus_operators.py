@@ -268,6 +268,14 @@ def test_items_reworded_up_to_the_limit_are_found(spark):
     assert {(r.doc_id, r.item_id, r.similarity) for r in found} == {(i, i, 0.8) for i in range(0, 60, 2)}
 
 
+def test_short_items_are_found_word_for_word(spark):
+    items = ["Who wrote Emma?", "What is the boiling point of water?", "Why?", "--"]
+    texts = ["He asked: who wrote\nEMMA", "who ever wrote emma", "so what is the boiling point of water", "what is the point of boiling water", "why", "who wrote", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = benchmark_leaks.find_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.similarity, r.first_word) for r in found} == {(0, 0, 1.0, 2), (2, 1, 1.0, 1), (4, 2, 1.0, 0)}
+
+
 def test_common_subsequence_length():
     for _ in range(50):
         a, b = (RNG.integers(0, 6, int(RNG.integers(0, 30))).tolist() for _ in range(2))
