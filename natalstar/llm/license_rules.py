@@ -12,7 +12,8 @@ from __future__ import annotations
 NAMES = [
     ("apache-2.0", "apache", r"apache (?:software )?license(?: version)? 2(?: 0)?", r"apache 2 0"),
     ("apache-1.1", "apache", r"apache (?:software )?license(?: version)? 1 1", r"apache 1 1"),
-    ("mit", "mit", r"(?:mit|expat) license", r"mit"),
+    ("mit", "mit", r"mit license", r"mit"),
+    ("mit", "expat", r"expat license", r"expat"),
     ("mit-0", "mit", r"mit no attribution(?: license)?", r"mit 0"),
     ("bsd-2-clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd)(?: license)?", r"bsd 2 clause"),
     ("bsd-3-clause", "bsd", r"(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd)(?: license)?", r"bsd 3 clause"),
@@ -93,8 +94,8 @@ PASSAGES = [
 NOTICE = r"(?:licen[cs]ed|released|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?(?:gnu )?"
 IDENTIFIER = r"spdx license identifier "
 
-#: One of these stands in every text that a rule can match.
-SIGNS = ["licen", "rights", "cc0", "public domain", "confidential", "permission", "redistribut", "endorse", "spdx", "creative", "bsd"]
+#: One of these stands in every normalised text that a rule can match.
+SIGNS = ["licen", "rights", "cc0", "cc by", "no attribution", "public domain", "confidential", "permission", "redistribut", "endorse", "spdx", "creative", "bsd"]
 
 
 def rules() -> list[tuple[int, str, str, str]]:

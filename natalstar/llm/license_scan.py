@@ -1,8 +1,7 @@
 """Finding license statements in texts with ordered signature rules.
 
-The scan is one projection: no row leaves its partition. A text without any sign of a
-license is only counted. Others are normalised, and the rules whose keyword they hold are
-matched. A detection that lies within one of higher priority, or within a longer one of
+The scan is one projection: no row leaves its partition. Texts are normalised, and in those
+with any sign of a license the rules whose keyword they hold are matched. A detection that lies within one of higher priority, or within a longer one of
 the same priority, is suppressed: "licensed under the Apache License, Version 2.0" is one
 finding, not three.
 """
@@ -10,6 +9,8 @@ finding, not three.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,6 @@ from natalstar.llm.license_rules import SIGNS, rules
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: "cc by" with anything but a word between the two.
-CC_BY = r"(?i)cc" + GAP + "by"
 #: How far a finding of each priority, from 1 to 4, is evidence of a license.
 EVIDENCE = [0.5, 0.7, 0.9, 1.0]
 
@@ -40,12 +39,13 @@ def _spans(words: Column, rule: Column) -> Column:
 
 
 def _detections(normal: Column) -> Column:
-    """The spans of all rules in the normalised text."""
+    """The spans of all rules in the normalised text; none if it has no sign of a license."""
+    none = F.array().cast("array<struct<start:int,end:int,priority:int,label:string>>")
     table = F.array(*(F.struct(F.lit(p).alias("priority"), F.lit(label).alias("label"), F.lit(f" {k}").alias("keyword"),
                                F.lit(f"(?<= )({pattern})(?= )").alias("pattern")) for p, label, k, pattern in rules()))
-    return _let(normal, lambda text: F.flatten(F.transform(
+    return _let(normal, lambda text: F.when(reduce(or_, map(text.contains, SIGNS)), F.flatten(F.transform(
         F.filter(table, lambda r: text.contains(r["keyword"]) & F.regexp_like(text, r["pattern"])),
-        lambda r: _let(F.split(F.trim(F.regexp_replace(text, r["pattern"], F.lit("\x01$1\x02"))), " "), lambda words: _spans(words, r)))))
+        lambda r: _let(F.split(F.trim(F.regexp_replace(text, r["pattern"], F.lit("\x01$1\x02"))), " "), lambda words: _spans(words, r))))).otherwise(none))
 
 
 def _unsuppressed(spans: Column) -> Column:
@@ -73,14 +73,8 @@ def scan(docs: DataFrame) -> DataFrame:
     strongest finding, 0 without any. NULL and empty texts have no words and no findings.
     """
     text = F.coalesce("text", F.lit(""))
-    lowered = F.lower(text)
-    signs = lowered.contains(SIGNS[0])
-    for sign in SIGNS[1:]:
-        signs = signs | lowered.contains(sign)
-    signs = signs | (lowered.contains("cc") & F.regexp_like(text, F.lit(CC_BY)))
     normal = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.translate(text, UPPER, LOWER), GAP, " ")), F.lit(" "))
-    none = F.array().cast("array<struct<start:int,end:int,priority:int,label:string>>")
-    found = _let(F.when(signs, _detections(normal)).otherwise(none), lambda spans: F.struct(
+    found = _let(_detections(normal), lambda spans: F.struct(
         F.filter(spans, lambda s: s["priority"] == 1).alias("phrases"), _unsuppressed(spans).alias("findings")))
     strongest = F.array_max(F.transform("findings", lambda s: s["priority"]))
     return docs.select("doc_id", F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"), found.alias("found")).select(

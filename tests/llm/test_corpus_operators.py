@@ -6,15 +6,17 @@ All texts, pages and vectors are made up for the tests.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import Counter
+from itertools import cycle
 
 import expected
 import numpy as np
 import pytest
 
 from natalstar.llm import (
-    benchmark_leaks, interpolation, jobs, license_scan, passage_quality, simhash_groups, site_lines, source_mix, token_files, vector_groups, warc_segments)
+    benchmark_leaks, interpolation, jobs, license_rules, license_scan, passage_quality, simhash_groups, site_lines, source_mix, token_files, vector_groups, warc_segments)
 from natalstar.llm.components import connected_components
 
 RNG = np.random.default_rng(4)
@@ -167,6 +169,23 @@ def test_license_scan(spark, nothing, unnamed):
     assert license_scan.scan(nothing).count() == 0 and license_scan.scan(unnamed).count() == 4
 
 
+def wordings(pattern: str) -> set[str]:
+    """Texts that a rule's pattern matches, one at least for every alternative."""
+    if group := re.search(r"\(\?:([^()]*)\)(\??)", pattern):
+        options = group[1].split("|") + [""] * bool(group[2])
+        return set().union(*(wordings(pattern[: group.start()] + o + pattern[group.end() :]) for o in options))
+    plain = re.sub(r"\[(.)[^]]*\]", r"\1", pattern.replace(".{1,80}?", "somebody"))
+    return {re.sub(r"(.)\?", r"\1", plain), re.sub(r".\?", "", plain)}
+
+
+def test_every_license_rule_matches_wrapped_and_punctuated_text(spark):
+    rules = [(label, pattern) for priority, label, _, pattern in license_rules.rules() if priority != 3]
+    cases = [(label, text.split()) for label, pattern in rules for text in sorted(wordings(pattern))]
+    rows = [(i, "".join(w.title() + gap for w, gap in zip(words, cycle(["\n", "-", ", "])))) for i, (_, words) in enumerate(cases)]
+    found = by_id(license_scan.digest(license_scan.scan(spark.createDataFrame(rows, "doc_id long, text string").repartition(8))))
+    assert [(label, words) for i, (label, words) in enumerate(cases) if label not in found[i].labels.split(",")] == []
+
+
 MARKER = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n"
 PAGES = ["<p>one</p>", "<p>one</p>", None, "", MARKER * 50, "ü" * 50_000, "x" * 100_000 + MARKER, "x" * 8190 + "WARC/1.1\r\n", "<p>one</p>"]
 
