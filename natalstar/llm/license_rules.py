@@ -3,7 +3,8 @@
 Rules match texts in lower case whose words are separated by single blanks. A rule
 applies only to texts that hold its keyword. ``NAMES`` gives for each license its label,
 a keyword and a pattern of its name; every name is looked for alone, in a notice
-("licensed under ...") and in an identifier line.
+("licensed under ...") and in an identifier line. ``SHORT_FORMS`` are looked for alone and
+in a notice, ``PASSAGES`` of headers and license texts as they stand.
 """
 
 from __future__ import annotations
@@ -75,6 +76,37 @@ NAMES = [
     ("cc-by-4.0", "creative commons", r"creative commons attribution(?: [1-4] [05])?(?: international)?", r"creative commons by"),
 ]
 
+#: Common short forms of names: (label, keyword, pattern).
+SHORT_FORMS = [
+    ("apache-2.0", "apache", r"apache(?: version)? v?2(?: 0)?"),
+    ("apache-2.0", "asl", r"asl ?v?2(?: 0)?"),
+    ("apache-1.1", "apache", r"apache(?: version)? v?1 1"),
+    ("gpl-1.0", "gpl", r"gpl(?: version)? ?v?1(?: 0)?(?: only| or later)?"),
+    ("gpl-2.0", "gpl", r"gpl(?: version)? ?v?2(?: 0)?(?: only| or later)?"),
+    ("gpl-3.0", "gpl", r"gpl(?: version)? ?v?3(?: 0)?(?: only| or later)?"),
+    ("lgpl-2.0", "lgpl", r"lgpl(?: version)? ?v?2(?: 0)?(?: only| or later)?"),
+    ("lgpl-2.1", "lgpl", r"lgpl(?: version)? ?v?2 1(?: only| or later)?"),
+    ("lgpl-3.0", "lgpl", r"lgpl(?: version)? ?v?3(?: 0)?(?: only| or later)?"),
+    ("agpl-3.0", "agpl", r"agpl(?: version)? ?v?3(?: 0)?(?: only| or later)?"),
+    ("gpl", "gnu gpl", r"gnu gpl"),
+    ("lgpl", "gnu lgpl", r"gnu lgpl"),
+    ("agpl", "gnu agpl", r"gnu agpl"),
+    ("gfdl", "gfdl", r"gfdl"),
+    ("mpl-1.1", "mpl", r"mpl ?v?1 1"),
+    ("mpl-2.0", "mpl", r"mpl ?v?2(?: 0)?"),
+    ("epl-1.0", "epl", r"epl ?v?1(?: 0)?"),
+    ("epl-2.0", "epl", r"epl ?v?2(?: 0)?"),
+    ("cddl-1.0", "cddl", r"cddl(?: ?v?1(?: 0)?)?"),
+    ("eupl-1.2", "eupl", r"eupl ?v?1 2"),
+    ("bsd-2-clause", "freebsd", r"freebsd license"),
+    ("bsd", "bsd", r"bsd(?: style)? licen[cs]ed?"),
+    ("mit", "mit", r"mit licensed"),
+    ("mit", "x11", r"x11 license"),
+    ("sspl-1.0", "sspl", r"sspl(?: ?v?1(?: 0)?)?"),
+    ("wtfpl", "wtfpl", r"wtfpl"),
+    ("odbl-1.0", "odbl", r"odbl(?: ?v?1(?: 0)?)?"),
+]
+
 #: Phrases that count wherever they stand, whatever else is found there: (label, phrase).
 PHRASES = [("cc-by", "cc by"), ("gpl", "general public license"), ("reserved", "all rights reserved")]
 
@@ -85,6 +117,28 @@ PASSAGES = [
     ("bsd-3-clause", "endorse", r"neither the name of .{1,80}? may be used to endorse or promote products"),
     ("bsd-2-clause", "redistribution", r"redistribution and use in source and binary forms with or without modification"),
     ("gpl", "redistribute it", r"you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("lgpl", "redistribute it", r"you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license"),
+    ("agpl", "redistribute it", r"you can redistribute it and or modify it under the terms of the gnu affero general public license"),
+    ("gpl", "should have received", r"you should have received a copy of the gnu general public license"),
+    ("lgpl", "should have received", r"you should have received a copy of the gnu (?:lesser|library) general public license"),
+    ("agpl", "should have received", r"you should have received a copy of the gnu affero general public license"),
+    ("gfdl", "permission is granted", r"permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license"),
+    ("apache-2.0", "except in compliance", r"you may not use this file except in compliance with the license"),
+    ("apache-2.0", "unless required", r"unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis"),
+    ("mit", "the above copyright", r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    ("ofl-1.1", "permission is hereby", r"permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("boost-1.0", "permission is hereby", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("bsd", "redistributions", r"redistributions of source code must retain the above copyright notice"),
+    ("bsd", "redistributions", r"redistributions in binary form must reproduce the above copyright notice"),
+    ("bsd-4-clause", "advertising materials", r"all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("mpl-2.0", "source code form", r"this source code form is subject to the terms of the mozilla public license"),
+    ("mpl-1.1", "the contents of", r"the contents of this file are subject to the mozilla public license version 1 1"),
+    ("zlib", "misrepresented", r"the origin of this software must not be misrepresented"),
+    ("zlib", "altered source", r"altered source versions must be plainly marked as such"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("cc0-1.0", "possible under law", r"to the extent possible under law .{1,80}? waived all copyright"),
+    ("proprietary", "unauthorized", r"unauthorized (?:copying|reproduction|distribution|use) .{1,80}? strictly prohibited"),
+    ("proprietary", "no part of", r"no part of this (?:publication|book|document|work) may be reproduced"),
     ("public-domain", "public domain", r"(?:dedicated to|released into|placed in) the public domain"),
     ("proprietary", "confidential", r"proprietary and confidential"),
     ("proprietary", "without permission", r"(?:may not|not to) be (?:copied|reproduced) without permission"),
@@ -95,7 +149,9 @@ NOTICE = r"(?:licen[cs]ed|released|distributed|available|published) under (?:the
 IDENTIFIER = r"spdx license identifier "
 
 #: One of these stands in every normalised text that a rule can match.
-SIGNS = ["licen", "rights", "cc0", "cc by", "no attribution", "public domain", "confidential", "permission", "redistribut", "endorse", "spdx", "creative", "bsd"]
+SIGNS = ["licen", "rights", "cc0", "cc by", "no attribution", "public domain", "confidential", "permission", "redistribut", "endorse", "spdx", "creative", "bsd",
+         "gpl", "apache", " asl", "gfdl", " mpl", " epl", "cddl", "eupl", "sspl", "wtfpl", "odbl", "copyright", "advertising materials",
+         "misrepresented", "altered source", "unencumbered", "unauthorized", "no part of"]
 
 
 def rules() -> list[tuple[int, str, str, str]]:
@@ -103,6 +159,7 @@ def rules() -> list[tuple[int, str, str, str]]:
     found = [(4, label, "spdx", IDENTIFIER + spdx) for label, _, _, spdx in NAMES]
     found += [(3, label, keyword, NOTICE + name) for label, keyword, name, _ in NAMES]
     found += [(2, label, keyword, name) for label, keyword, name, _ in NAMES]
-    found += [(2, label, keyword, pattern) for label, keyword, pattern in PASSAGES]
+    found += [(3, label, keyword, NOTICE + name) for label, keyword, name in SHORT_FORMS]
+    found += [(2, label, keyword, pattern) for label, keyword, pattern in [*SHORT_FORMS, *PASSAGES]]
     found += [(1, label, phrase, phrase) for label, phrase in PHRASES]
     return found

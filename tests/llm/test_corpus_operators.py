@@ -186,6 +186,13 @@ def test_every_license_rule_matches_wrapped_and_punctuated_text(spark):
     assert [(label, words) for i, (label, words) in enumerate(cases) if label not in found[i].labels.split(",")] == []
 
 
+def test_short_forms_and_headers_of_licenses(spark):
+    texts = {"GPLv3": "gpl-3.0", "Apache 2.0": "apache-2.0", "code is LGPLv2.1+": "lgpl-2.1", "released under the MPL 2.0": "mpl-2.0",
+             "You may not use this file except in compliance\n# with the License.": "apache-2.0", "an apache helicopter": ""}
+    found = by_id(license_scan.digest(license_scan.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))))
+    assert [found[i].labels for i in range(len(texts))] == list(texts.values())
+
+
 MARKER = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n"
 PAGES = ["<p>one</p>", "<p>one</p>", None, "", MARKER * 50, "ü" * 50_000, "x" * 100_000 + MARKER, "x" * 8190 + "WARC/1.1\r\n", "<p>one</p>"]
 
