@@ -2,20 +2,13 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
+from folders import data_folder
 
 from natalstar.session import local_session
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def data_folder(name: str) -> str:
-    """A sample folder (``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``) under TEST_DATA_DIR."""
-    return os.path.join(DATA_ROOT, name)
-
 
 @pytest.fixture(scope="session")
 def scratch() -> str:

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_folder
+from folders import data_folder
 from natalstar.plans import loading, quality
 from sequential_load import sequential_load
 

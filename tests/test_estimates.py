@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import data_folder
+from folders import data_folder
 from natalstar.plans import trends
 
 

@@ -8,7 +8,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_folder
+from folders import data_folder
 from natalstar.operators.report import NoYearsLoaded
 from natalstar.plans import loading, reporting
 from natalstar.sources import csv_lines

@@ -8,7 +8,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_folder
+from folders import data_folder
 from natalstar.operators.load import judge_files
 from natalstar.plans.loading import load_files
 from natalstar.sources.star_store import StarStore
