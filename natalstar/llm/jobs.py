@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalstar.llm import (
-    benchmark_leaks, interpolation, license_scan, passage_quality, simhash_groups, site_lines, source_mix, token_files, vector_groups, warc_segments)
+    benchmark_leaks, interpolation, license_scan, passage_quality, pivot_search, simhash_groups, site_lines, source_mix, token_files, vector_groups, warc_segments)
 from natalstar.session import new_output_dir
 
 SOURCE_WEIGHTS = [5, 2, 1]
@@ -97,3 +97,8 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all embeddings within their labels."""
     found = vector_groups.near_duplicates(table(spark, folder, "embeddings"), cosine=0.98)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings with the largest products with each fiftieth one, components in 256ths."""
+    return pivot_search.largest_products(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
