@@ -157,3 +157,39 @@ def test_load_resumes_without_loading_twice(spark, scratch, small):
     assert verdicts.select("source_file").distinct().count() == len(files)
     facts = store.fact_lines()
     assert facts.count() == facts.select("source_file", "line_no").distinct().count()
+
+
+def test_facts_without_members_still_clash(spark):
+    """Invented deliveries of an area whose facts were stored by a load that lost its member."""
+    star = tiny_star(spark)
+    lost = spark.createDataFrame([("OR", "1", 2016, "F", 10, 30.0, 3000.0), ("TX", "5", 2016, "M", 10, 30.0, 3000.0)], FACT_SCHEMA)
+    star = Star(star.state_dim, star.year_dim, star.education_dim, star.birth_fact.unionByName(lost))
+    cases = [
+        ("Oregon", "OR", 2016, "F", "Primary", "1", False),
+        ("Oregon", "OR", 2017, "F", "Primary", "1", True),
+        ("Oregon", "O9", 2016, "F", "Primary", "1", False),
+        ("Oregon", "O9", 2016, "M", "Primary", "1", True),
+        ("Texas", "TX", 2016, "M", "Doctoral", "5", False),
+        ("Texas", "TX", 2016, "M", "Doctoral", "6", True),
+    ]
+    rows = staged([(f"{i}.csv", 2, i, *case[:6], 5, 30.0, 3000.0) for i, case in enumerate(cases)])
+    verdicts = judge_files(spark.createDataFrame(rows, STAGING_SCHEMA), star).verdicts.collect()
+    assert {r.source_file: r.accepted for r in verdicts} == {f"{i}.csv": case[6] for i, case in enumerate(cases)}
+
+
+def test_rounds_leave_stored_facts_alone(spark, scratch, small):
+    """The rounds go on after the stored facts have gone."""
+    stored, batch = Star.read(spark, small), read_table(spark, small, "birth_staging")
+    path = os.path.join(scratch, "facts-of-a-while")
+    stored.birth_fact.write.parquet(path)
+    star = Star(stored.state_dim, stored.year_dim, stored.education_dim, spark.read.schema(FACT_SCHEMA).parquet(path))
+    seen = []
+
+    def take_away(number, status):
+        if not number:
+            os.rename(path, path + "-gone")
+        seen.append(number)
+
+    result = judge_files(batch, star, on_round=take_away)
+    assert {r.source_file: r.accepted for r in result.verdicts.collect()} == expected_verdicts(small)
+    assert len(seen) > 2
