@@ -45,7 +45,8 @@ class WordEncoder:
     """Whole texts to ids, for a tokenizer that drops white space and lower-cases.
 
     Such a tokenizer treats the text between two spaces alike wherever it stands, so each
-    distinct word passes through it once and its ids are remembered.
+    distinct word passes through it once and its ids are remembered. It looks for its special
+    tokens in the words as they are spelt.
     """
 
     def __init__(self, path: str) -> None:
@@ -56,7 +57,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        words = [t.encode("utf-8", "replace").lower().split() for t in texts]
+        words = [t.encode("utf-8", "replace").split() for t in texts]
         if len(self._ids) > REMEMBERED_WORDS:
             self._ids.clear()
         missing = list(set().union(*words).difference(self._ids))
@@ -69,7 +70,7 @@ class WordEncoder:
         mixed = []
         for word in missing:
             if word.isalpha():
-                ids[word] = np.array([t.id for t in tokenize(word.decode())], dtype="<u4").tobytes()
+                ids[word] = np.array([t.id for t in tokenize(word.lower().decode())], dtype="<u4").tobytes()
             else:
                 mixed.append(word)
         for i in range(0, len(mixed), 10_000):
