@@ -96,27 +96,33 @@ def report_after_staged_load(spark: SparkSession, folder: str) -> DataFrame:
     return R.consolidated(store.star(), 2147483647)
 
 
-def load_lines(spark: SparkSession, lines: DataFrame, store: StarStore, quarantine: str) -> DataFrame:
+def load_lines(spark: SparkSession, lines: DataFrame, store: StarStore, quarantine: str, line_breaks: bool = False) -> DataFrame:
     """Parse the CSV ``lines`` of delivered files and load each file onto ``store``, all or nothing.
 
-    Lines that do not parse are written to the folder ``quarantine`` with their file, line
-    and reason, and their whole file is rejected. Files load in file-name order. Returns
-    source_file, data_lines and accepted for every file.
+    With ``line_breaks``, quoted fields may hold line breaks, and records take the place of
+    lines; a file whose last quote stays open is rejected. Lines or records that do not parse
+    are written to the folder ``quarantine`` with their file, first line and reason, and their
+    whole file is rejected. Files load in file-name order. Returns source_file, data_lines (or
+    records, without the first and blank ones) and accepted for every file.
     """
-    parsed = csv_lines.parse(lines).cache()
-    parsed.where(F.col("reason").isNotNull()).select(
-        "source_file", "line_no", "line", "reason"
-    ).write.parquet(quarantine)
-    broken = parsed.where(F.col("reason").isNotNull()).select("source_file").distinct()
+    if line_breaks:
+        records = csv_lines.records(lines).cache()
+        parsed = csv_lines.parse(records.drop("open")).cache()
+        # The first record is skipped, but not that its quote never closes.
+        headers = records.where("open AND line_no = 1").select("source_file", "line_no", "line", F.lit("quote").alias("reason"))
+    else:
+        parsed = csv_lines.parse(lines).cache()
+        headers = parsed.where("false").select("source_file", "line_no", "line", "reason")
+    rejected = parsed.where("reason IS NOT NULL").select("source_file", "line_no", "line", "reason").unionByName(headers)
+    rejected.write.parquet(quarantine)
+    broken = spark.read.schema(rejected.schema).parquet(quarantine).select("source_file").distinct()
     rows = (
         parsed.join(broken, "source_file", "left_anti")
         .drop("line", "reason")
         .withColumn("received_at", F.lit(None).cast("timestamp"))
     )
     verdicts = load_files(spark, rows, store, NAME_ORDER)
-    data_lines = csv_lines.data_lines(lines).groupBy("source_file").agg(
-        F.count("*").cast("int").alias("data_lines")
-    )
+    data_lines = parsed.groupBy("source_file").agg(F.count("*").cast("int").alias("data_lines"))
     files = lines.select("source_file").distinct()
     return (
         files.join(data_lines, "source_file", "left")
@@ -139,13 +145,22 @@ def csv_file_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_lines(spark, read_table(spark, folder, "registry_lines"), store, os.path.join(root, "quarantine"))
 
 
-def load_inbox(spark: SparkSession, inbox: str, star: str, glob: str = "*.csv", name: Column | None = None) -> DataFrame:
+def wrapped_file_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load files whose quoted fields hold line breaks onto the stored star; one verdict per file."""
+    root = new_output_dir(spark, "wrapped_file_load")
+    store = StarStore(spark, os.path.join(root, "star"), Star.read(spark, folder))
+    lines = read_table(spark, folder, "wrapped_lines")
+    return load_lines(spark, lines, store, os.path.join(root, "quarantine"), line_breaks=True).withColumnRenamed("data_lines", "records")
+
+
+def load_inbox(spark: SparkSession, inbox: str, star: str, glob: str = "*.csv", name: Column | None = None,
+               line_breaks: bool = False) -> DataFrame:
     """Load the CSV files under the folder ``inbox`` into the star stored at ``star``.
 
     The star starts empty and grows with every call. Files that have a verdict from an
     earlier call are skipped, so a stopped load can be called again. Verdicts and
     quarantined lines are kept beside the star. ``name`` names the files, by default by
-    their path. Returns the verdicts of all calls; :func:`stored_report` reports on the star.
+    their path. ``line_breaks`` says that quoted fields may hold line breaks. Returns the verdicts of all calls; :func:`stored_report` reports on the star.
     """
     schema = "source_file string, data_lines int, accepted boolean"
     run, deliveries = uuid.uuid4().hex[:12], os.path.join(star, "deliveries")
@@ -155,7 +170,7 @@ def load_inbox(spark: SparkSession, inbox: str, star: str, glob: str = "*.csv",
         return spark.read.schema(schema).parquet(*runs) if runs else spark.createDataFrame([], schema)
 
     lines = csv_lines.read_delivered_files(spark, inbox, glob, name).join(verdicts(), "source_file", "left_anti")
-    load_lines(spark, lines, StarStore(spark, star), os.path.join(star, "quarantine", run)).write.parquet(os.path.join(deliveries, run))
+    load_lines(spark, lines, StarStore(spark, star), os.path.join(star, "quarantine", run), line_breaks).write.parquet(os.path.join(deliveries, run))
     return verdicts()
 
 

@@ -87,6 +87,7 @@ FACT_SCHEMA = T.StructType(
 
 SCHEMAS = {
     "registry_lines": REGISTRY_LINES_SCHEMA,
+    "wrapped_lines": REGISTRY_LINES_SCHEMA,
     "birth_staging": STAGING_SCHEMA,
     "state_dim": STATE_DIM_SCHEMA,
     "year_dim": YEAR_DIM_SCHEMA,

@@ -14,6 +14,7 @@ from natalstar.plans import loading, reporting
 from natalstar.sources import csv_lines
 from natalstar.sources.tables import read_table
 from sequential_load import WIDTHS, sequential_load
+from test_csv_bruteforce import parse_line
 
 # Made-up files; the quotes of some stay open over several lines.
 FILES = {
@@ -87,6 +88,64 @@ def test_inbox_loads_once_and_reports_later(spark, scratch):
     assert sorted((r.year, r.label, r.total) for r in report) == [(2016, "Texas", 250000), (2017, "Texas", 300000)]
 
 
+def expected_wrapped_load(folder: str) -> set[tuple[str, int, bool]]:
+    """Verdicts from joining, parsing and loading the files' records one at a time."""
+    def arrow(name):
+        return pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()
+
+    files: dict = {}
+    for r in sorted(arrow("wrapped_lines"), key=lambda r: r["line_no"]):
+        files.setdefault(r["source_file"], []).append(r["line"])
+    counts, broken, rows = {}, set(), []
+    for file, lines in files.items():
+        records = expected_records(lines)
+        broken |= {file} if records[-1][3] else set()
+        body = [(n, text) for n, text, *_ in records[1:] if text.strip(" \t\n\r\x0b\x0c")]
+        counts[file] = len(body)
+        for n, text in body:
+            reason, values = parse_line(text)
+            broken |= {file} if reason else set()
+            rows.append(dict(zip(["source_file", "line_no", *csv_lines.CSV_COLUMNS], [file, n, *(values or [None] * 9)])))
+    facts = [(r["state_id"], r["education_id"], r["year"], r["gender"]) for r in arrow("birth_fact")]
+    accepted = sequential_load(
+        [r for r in rows if r["source_file"] not in broken], [tuple(r.values()) for r in arrow("state_dim")],
+        [tuple(r.values()) for r in arrow("education_dim")], facts, order=("source_file",))
+    return {(f, counts[f], f not in broken and accepted.get(f, True)) for f in files}
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_wrapped_files_load_like_one_at_a_time(spark, name):
+    got = [tuple(r) for r in loading.wrapped_file_load(spark, data_folder(name)).collect()]
+    assert set(got) == expected_wrapped_load(data_folder(name)) and len(got) == len(set(got))
+    assert len({accepted for *_, accepted in got}) == 2
+
+
+def test_inbox_with_line_breaks_in_splits(spark, scratch):
+    """Invented deliveries with names and headers over several lines; two have a quote that stays open."""
+    inbox, star = os.path.join(scratch, "wrapped-inbox"), os.path.join(scratch, "wrapped-star")
+    body = [line for i in range(300) for line in (f'"New', f'{"x" * (i % 9)} York",NY,{1700 + i},F,"Primary\r', '",1,5,30.0,3000.0', *[""] * (i % 3))]
+    names = [f'"New\n{"x" * i} York"' for i in range(9)]
+    codes = [line.replace(",NY,", f",N{line.count('x')},") for line in body]
+    write(inbox, "1.csv", ['"state', 'code",more', *codes])
+    write(inbox, "2.csv", [HEADER, *names[0].split("\n")[:1], ' York",NY,2001,M,"Primary\r', '",1,5,30.0,3000.0'])
+    write(inbox, "3.csv", [HEADER, *codes[:3], '"New', ' York,NY,2002,M,Primary,1,5,30.0,3000.0'])
+    write(inbox, "4.csv", ['"state', "New York,NY,2001,F,Primary,1,5,30.0,3000.0"])
+    write(inbox, "5.csv", [HEADER])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        verdicts = loading.load_inbox(spark, inbox, star, line_breaks=True).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((os.path.basename(r.source_file), r.data_lines, r.accepted) for r in verdicts) == [
+        ("1.csv", 300, True), ("2.csv", 1, True), ("3.csv", 2, False), ("4.csv", 0, False), ("5.csv", 0, True)]
+    stored = loading.StarStore(spark, star)
+    assert {r.state_name for r in stored.star().state_dim.collect()} == {f"New\n{'x' * i} York" for i in range(9)}
+    assert stored.fact_lines().count() == 301
+    folder = os.path.join(star, "quarantine")
+    quarantined = spark.read.option("recursiveFileLookup", "true").parquet(folder).collect()
+    assert {(os.path.basename(r.source_file), r.line_no, r.reason) for r in quarantined} == {("3.csv", 5, "quote"), ("4.csv", 1, "quote")}
+
+
 def test_a_star_without_years_has_no_report(spark, scratch):
     with pytest.raises(NoYearsLoaded):
         loading.stored_report(spark, os.path.join(scratch, "no-star"))
