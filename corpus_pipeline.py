@@ -16,6 +16,10 @@ from natalstar.llm.storage import saved
 from natalstar.session import new_output_dir
 
 
+#: Words of the shortest benchmark item that gives a document away. Shorter ones, such as "Why?", also stand in clean documents.
+SHORTEST_LEAK = 8
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
     model = passage_quality.fit(docs, jobs.table(spark, folder, "labels"))
@@ -31,8 +35,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no item of the benchmark."""
-    leaks = benchmark_leaks.find_leaks(docs, jobs.table(spark, folder, "benchmark"))
+    """Documents that hold no benchmark item of at least ``SHORTEST_LEAK`` words."""
+    long_enough = F.regexp_count("text", F.lit(r"[A-Za-z0-9\x80-\x{10FFFF}]+")) >= SHORTEST_LEAK
+    leaks = benchmark_leaks.find_leaks(docs, jobs.table(spark, folder, "benchmark").where(long_enough))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
