@@ -45,25 +45,30 @@ class WordEncoder:
     """Whole texts to ids, for a tokenizer that drops white space and lower-cases.
 
     Such a tokenizer treats the text between two spaces alike wherever it stands, so each
-    distinct word passes through it once and its ids are remembered. It looks for its special
-    tokens in the words as they are spelt.
+    distinct word passes through it once and its ids are remembered. Special tokens count in
+    their own spelling alone, so texts that hold one in any spelling keep their capitals.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._special = [t.content.lower().encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._ids: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        words = [t.encode("utf-8", "replace").split() for t in texts]
+        words = [self._words(t.encode("utf-8", "replace")) for t in texts]
         if len(self._ids) > REMEMBERED_WORDS:
             self._ids.clear()
         missing = list(set().union(*words).difference(self._ids))
         self._learn(missing)
         return [b"".join(map(self._ids.__getitem__, w)) for w in words]
 
+    def _words(self, text: bytes) -> list[bytes]:
+        lower = text.lower()
+        return (text if any(s in lower for s in self._special) else lower).split()
+
     def _learn(self, missing: list[bytes]) -> None:
         """Letters alone are one unit of the vocabulary's merges; other words take the whole way."""
         tokenize, ids = self._tokenizer.model.tokenize, self._ids

@@ -29,7 +29,7 @@ def prose(n: int) -> str:
 
 LONG = prose(30_000)
 TEXTS = [prose(80), prose(60).upper(), None, "", " \t\n", "one", "one two", LONG, *(prose(int(n)) for n in RNG.integers(20, 300, 60))]
-TEXTS += [TEXTS[0], TEXTS[0] + " end", TEXTS[8] + " x", None, "İK ſ word,word. it's <|endoftext|> 12 34"]
+TEXTS += [TEXTS[0], TEXTS[0] + " end", TEXTS[8] + " x", None, "İK ſ word,word. it's <|endoftext|> 12 34", "A<|ENDOFTEXT|>b <|StartOfText|> <|startoftext|>Ab ABC Abc"]
 #: Columns beside those an operator needs, named like some that operators add.
 EXTRA = "size long, bits long, component_id long, source string, rate double, lines string"
 DOCS = [(i, t, 1, 2, 3, [None, "b", "a", "hot", "hot", "hot"][i % 6], 0.5, "x") for i, t in enumerate(TEXTS)]
