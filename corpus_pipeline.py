@@ -15,7 +15,6 @@ from natalstar.llm import benchmark_leaks, jobs, passage_quality, simhash_groups
 from natalstar.llm.storage import saved
 from natalstar.session import new_output_dir
 
-
 #: Words of the shortest benchmark item that gives a document away. Shorter ones, such as "Why?", also stand in clean documents.
 SHORTEST_LEAK = 8
 
