@@ -20,6 +20,7 @@ from natalstar.operators import report as R
 from natalstar.operators.load import NAME_ORDER, STAGED_ORDER, judge_files
 from natalstar.operators.load_reasons import broken_rules
 from natalstar.operators.members import stored_names
+from natalstar.plans.reporting import SAMPLE_SPANS
 from natalstar.session import new_output_dir
 from natalstar.sources import csv_lines
 from natalstar.sources.star_store import StarStore, list_dirs, path_exists, rename, write_by_year
@@ -174,9 +175,34 @@ def load_inbox(spark: SparkSession, inbox: str, star: str, glob: str = "*.csv",
     return verdicts()
 
 
-def stored_report(spark: SparkSession, star: str) -> DataFrame:
-    """The typed consolidated report over every year of the star that loads have stored at ``star``."""
-    return R.consolidated(StarStore(spark, star).star(), 2147483647)
+def stored_report(spark: SparkSession, star: str, n: int | None = 2147483647, collation: str | None = None) -> DataFrame:
+    """The typed consolidated report over the first ``n`` years of the star that loads have stored at ``star``.
+
+    It merges the measures that every load has stored, so its cost doesn't grow with the facts.
+    """
+    store = StarStore(spark, star)
+    return R.consolidated_from_partials(store.measures(), store.star(), n, collation=collation)
+
+
+def print_stored_report(spark: SparkSession, star: str, path: str, n: int | None = 2147483647,
+                        collation: str | None = None) -> DataFrame:
+    """The stored report as fixed-width text: written as one file below ``path``, returned as (line_no, line)."""
+    lines = R.report_lines(stored_report(spark, star, n, collation).cache()).cache()
+    R.write_lines(lines, path)
+    return lines
+
+
+def report_session_printout(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the inbox lines into an empty star, then print its report for 1, 0, 2 and -1 years in a later session."""
+    root = new_output_dir(spark, "report_session_printout")
+    star = os.path.join(root, "star")
+    load_lines(spark, read_table(spark, folder, "registry_lines"), StarStore(spark, star), os.path.join(root, "quarantine")).write.parquet(
+        os.path.join(root, "verdicts"))
+    later, printed = spark.newSession(), None
+    for n in SAMPLE_SPANS:
+        lines = print_stored_report(later, star, os.path.join(root, f"report-{n}"), n, "UNICODE").select(F.lit(n).alias("n"), "line_no", "line")
+        printed = lines if printed is None else printed.unionAll(lines)
+    return printed
 
 
 def load_verdict_reasons(spark: SparkSession, folder: str) -> DataFrame:

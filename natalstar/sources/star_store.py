@@ -7,6 +7,7 @@ Layout under ``root``::
     education_dim/load=<id>
     birth_fact/load=<id>/year=.. facts a load added, each with the source_file and line_no
                                  it was loaded from
+    measures/load=<id>           partial measures of those facts, for reports
     new_members/load=<id>        the file that added each member
     verdicts/load=<id>           one row per file the load decided
     commits/<id>                 written last; a load without it never happened
@@ -26,6 +27,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from natalstar.functions.measures import PARTIAL_SCHEMA, partial_measures
 from natalstar.sources.tables import (
     EDUCATION_DIM_SCHEMA,
     FACT_SCHEMA,
@@ -95,11 +97,11 @@ class StarStore:
         fs, folder = _fs(self.spark, os.path.join(self.root, "commits"))
         return sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
 
-    def _loaded(self, table: str, schema) -> DataFrame:
-        """The rows that committed loads have added to ``table``."""
+    def _loaded(self, table: str, schema, loads: list[str] | None = None) -> DataFrame:
+        """The rows that committed loads, or those of them in ``loads``, have added to ``table``."""
         empty = self.spark.createDataFrame([], schema)
         folder = os.path.join(self.root, table)
-        loads = [os.path.join(folder, f"load={i}") for i in self.committed()]
+        loads = [os.path.join(folder, f"load={i}") for i in (self.committed() if loads is None else loads)]
         if not loads:
             return empty
         return self.spark.read.schema(schema).option("basePath", folder).parquet(*loads).select(*empty.columns)
@@ -121,6 +123,14 @@ class StarStore:
         """Facts added by committed loads with the delivered line each came from."""
         return self._loaded("birth_fact", LINE_SCHEMA)
 
+    def measures(self) -> DataFrame:
+        """Partial measures of all facts. Only the facts of the base, and of loads without measures, are read."""
+        measured = {os.path.basename(d).removeprefix("load=") for d in list_dirs(self.spark, os.path.join(self.root, "measures"))}
+        loads = self.committed()
+        rest = self.base.birth_fact.select(*FACT_SCHEMA.names).unionByName(
+            self._loaded("birth_fact", FACT_SCHEMA, [i for i in loads if i not in measured]))
+        return self._loaded("measures", PARTIAL_SCHEMA, [i for i in loads if i in measured]).unionByName(partial_measures(rest))
+
     def new_members(self) -> DataFrame:
         """Members added by committed loads, with the file that added each."""
         return self._loaded("new_members", MEMBER_SCHEMA)
@@ -146,6 +156,8 @@ class StarStore:
         year_members.select("year", "is_leap").write.parquet(path("year_dim"))
         education_members.select("education_id", "education_name").write.parquet(path("education_dim"))
         write_by_year(facts.select("source_file", "line_no", *FACT_SCHEMA.names), path("birth_fact"))
+        written = self.spark.read.schema(FACT_SCHEMA).parquet(path("birth_fact"))
+        partial_measures(written).coalesce(1).write.parquet(path("measures"))
         verdicts.select("source_file", "received_at", "data_rows", "accepted", "reason").write.parquet(
             path("verdicts"))
         write_marker(self.spark, os.path.join(self.root, "commits", load))
