@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from natalstar.functions.expressions import is_finite, name_key
+from natalstar.operators.ranks import ranked_within
 
 # Education keys with their own pivot column, in column order, with the column names.
 EDUCATION_PIVOT = [
@@ -289,8 +290,8 @@ def cumulative_births(facts: DataFrame) -> DataFrame:
 def rank_changes(facts: DataFrame) -> DataFrame:
     """Each area's rank by births within its year and its move from the previous year."""
     totals = area_year_totals(facts, keep_all_null=False)
-    w = Window.partitionBy("year").orderBy(F.col("births").desc(), F.col("state_id").asc())
-    ranked = totals.select("state_id", "year", F.row_number().over(w).cast("int").alias("rank"))
+    ranked = ranked_within(totals, "year", F.col("births").desc(), F.col("state_id").asc())
+    ranked = ranked.select("state_id", "year", F.col("position").cast("int").alias("rank"))
     prev = ranked.select(
         "state_id", (F.col("year") + 1).alias("year"), F.col("rank").alias("prev_rank")
     )
@@ -331,21 +332,15 @@ def anomalous_years(facts: DataFrame, z: float = 3.0, min_years: int = 4) -> Dat
 def total_percentiles(facts: DataFrame, qs=(0.5, 0.9, 0.99)) -> DataFrame:
     """Exact nearest-rank percentiles of area totals within each year."""
     totals = area_year_totals(facts, keep_all_null=False)
-    w = Window.partitionBy("year").orderBy("births", "state_id")
-    ranked = totals.select(
-        "year",
-        "births",
-        F.row_number().over(w).alias("pos"),
-        F.count("*").over(Window.partitionBy("year")).alias("n"),
-    )
+    ranked = ranked_within(totals, "year", F.col("births"), F.col("state_id"))
     picks = [
-        F.max(F.when(F.col("pos") == F.ceil(F.lit(q) * F.col("n")), F.col("births"))).alias(
+        F.max(F.when(F.col("position") == F.ceil(F.lit(q) * F.col("size")), F.col("births"))).alias(
             f"p{round(q * 100)}"
         )
         for q in qs
     ]
     return ranked.groupBy("year").agg(
-        F.first("n").cast("int").alias("areas"),
+        F.first("size").cast("int").alias("areas"),
         *picks,
         F.max("births").alias("max_total"),
     )
