@@ -104,14 +104,45 @@ def any_non_finite(cols) -> Column:
     return out
 
 
+#: Bits of each piece of a fraction. Sums of pieces stay within a long for up to 2^33 values.
+PIECE = 2**26
+#: Larger values, and those that aren't finite, are summed as they are.
+LARGEST = 2.0**30
+
+
+def mean_parts(c) -> dict[str, Column]:
+    """A value cut into whole numbers, whose sums depend on neither the order nor the split of the rows."""
+    value = col(c)
+    fits = F.coalesce(is_finite(value) & (F.abs(value) < LARGEST), F.lit(False))
+    whole = F.floor(F.when(fits, value))
+    fraction = (value - whole) * PIECE
+    high = F.floor(fraction)
+    return {"n": value.isNotNull().cast("long"), "whole": whole, "high": high, "low": F.floor((fraction - high) * PIECE),
+            "rest": F.when(~fits, value)}
+
+
+def mean_of_sums(sums: dict[str, Column]) -> Column:
+    """The mean from the sums of all :func:`mean_parts`; NULL without values."""
+    def part(name: str, unit: int = 1) -> Column:
+        return F.coalesce(sums[name].cast("double") / unit, F.lit(0.0))
+
+    total = part("whole") + part("high", PIECE) + part("low", PIECE**2) + part("rest")
+    return F.when(sums["n"] > 0, total / sums["n"])
+
+
+def exact_mean(c) -> Column:
+    """Mean that agrees to the last bit however rows are ordered and partitioned."""
+    return mean_of_sums({name: F.sum(part) for name, part in mean_parts(c).items()})
+
+
 def seven_measures(births="births", age="age", weight="weight") -> list[Column]:
     """The report's seven raw aggregates, each skipping NULLs."""
     return [
         F.sum(col(births)).cast("bigint").alias("total"),
-        F.avg(col(age)).alias("_avg_age"),
+        exact_mean(age).alias("_avg_age"),
         F.min(col(age)).alias("_min_age"),
         F.max(col(age)).alias("_max_age"),
-        F.avg(col(weight)).alias("_avg_weight"),
+        exact_mean(weight).alias("_avg_weight"),
         F.min(col(weight)).alias("_min_weight"),
         F.max(col(weight)).alias("_max_weight"),
     ]
