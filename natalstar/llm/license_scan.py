@@ -39,28 +39,32 @@ def _spans(words: Column, rule: Column) -> Column:
 
 
 def _detections(normal: Column) -> Column:
-    """The spans of all rules in the normalised text; none if it has no sign of a license."""
-    none = F.array().cast("array<struct<start:int,end:int,priority:int,label:string>>")
+    """The spans of every rule that matches the normalised text; no rules if it has no sign of a license."""
+    none = F.array().cast("array<array<struct<start:int,end:int,priority:int,label:string>>>")
     table = F.array(*(F.struct(F.lit(p).alias("priority"), F.lit(label).alias("label"), F.lit(f" {k}").alias("keyword"),
                                F.lit(f"(?<= )({pattern})(?= )").alias("pattern")) for p, label, k, pattern in rules()))
-    return _let(normal, lambda text: F.when(reduce(or_, map(text.contains, SIGNS)), F.flatten(F.transform(
+    return _let(normal, lambda text: F.when(reduce(or_, map(text.contains, SIGNS)), F.transform(
         F.filter(table, lambda r: text.contains(r["keyword"]) & F.regexp_like(text, r["pattern"])),
-        lambda r: _let(F.split(F.trim(F.regexp_replace(text, r["pattern"], F.lit("\x01$1\x02"))), " "), lambda words: _spans(words, r))))).otherwise(none))
+        lambda r: _let(F.split(F.trim(F.regexp_replace(text, r["pattern"], F.lit("\x01$1\x02"))), " "), lambda words: _spans(words, r)))).otherwise(none))
 
 
-def _unsuppressed(spans: Column) -> Column:
-    """The spans that lie in none of higher priority, and in no longer one of the same."""
-    def length(s: Column) -> Column:
-        return s["end"] - s["start"]
+def _unsuppressed(spans: Column, n_rules: Column) -> Column:
+    """The ``spans`` of ``n_rules`` rules that lie in none of higher priority, and in no longer one of the same.
 
-    def free(s: Column, holders: Column) -> Column:
-        return ~F.exists(holders, lambda h: (h["start"] <= s["start"]) & (h["end"] >= s["end"]) & (
-            (h["priority"] > s["priority"]) | ((h["priority"] == s["priority"]) & (length(h) > length(s)))))
+    Sorted by start, longer ones first, a span comes after all that hold it, and they start at most
+    the length of the longest span before it. A rule matches once at most from any word, so that many
+    words times the rules are all the neighbours to look at, however many findings a text has.
+    """
+    def holds(h: Column, s: Column) -> Column:
+        return (h["end"] >= s["end"]) & ((h["priority"] > s["priority"]) | (
+            (h["priority"] == s["priority"]) & (h["end"] - h["start"] > s["end"] - s["start"])))
 
-    # Only what is longer than the shortest, or ranks above the lowest, can hold others.
-    least = F.struct(F.array_min(F.transform(spans, length)).alias("length"), F.array_min(F.transform(spans, lambda s: s["priority"])).alias("priority"))
-    holders = _let(least, lambda low: F.filter(spans, lambda s: (length(s) > low["length"]) | (s["priority"] > low["priority"])))
-    return _let(holders, lambda h: F.filter(spans, lambda s: free(s, h)))
+    order = F.sort_array(F.transform(spans, lambda s: F.struct(
+        s["start"].alias("start"), (-s["end"]).alias("back"), (-s["priority"]).alias("rank"), s.alias("span"))))
+    reach = F.array_max(F.transform(spans, lambda s: s["end"] - s["start"] + 1)) * n_rules
+    return _let(F.struct(F.transform(order, lambda o: o["span"]).alias("spans"), reach.alias("reach")), lambda all_: F.filter(
+        all_["spans"], lambda s, i: ~F.exists(
+            F.slice(all_["spans"], F.greatest(i - all_["reach"], F.lit(0)) + 1, F.least(i, all_["reach"])), lambda h: holds(h, s))))
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -74,8 +78,8 @@ def scan(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     normal = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.translate(text, UPPER, LOWER), GAP, " ")), F.lit(" "))
-    found = _let(_detections(normal), lambda spans: F.struct(
-        F.filter(spans, lambda s: s["priority"] == 1).alias("phrases"), _unsuppressed(spans).alias("findings")))
+    found = _let(_detections(normal), lambda by_rule: _let(F.flatten(by_rule), lambda spans: F.struct(
+        F.filter(spans, lambda s: s["priority"] == 1).alias("phrases"), _unsuppressed(spans, F.size(by_rule)).alias("findings"))))
     strongest = F.array_max(F.transform("findings", lambda s: s["priority"]))
     return docs.select("doc_id", F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"), found.alias("found")).select(
         "doc_id", "n_words", "found.phrases", "found.findings").withColumn(
