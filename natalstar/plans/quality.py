@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from natalstar.operators import members as M
 from natalstar.operators import quality as Q
-from natalstar.sources.tables import read_table
+from natalstar.operators.star_audit import audit
+from natalstar.session import new_output_dir
+from natalstar.sources.star_store import StarStore
+from natalstar.sources.tables import Star, read_table
 
 
 def _staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,6 +90,11 @@ def check_grain_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def check_stored_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rule on keys, members and grains that the stored star breaks."""
+    return audit(StarStore(spark, new_output_dir(spark, "check_stored_star"), Star.read(spark, folder)))
+
+
 def gender_code_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Gender codes other than M and F, per source."""
     return Q.gender_codes(_staging(spark, folder), read_table(spark, folder, "birth_fact"))
