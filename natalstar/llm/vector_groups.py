@@ -4,13 +4,14 @@ Unit vectors with a cosine of at least ``c`` are at most ``2 - 2c`` apart, as sq
 distance. After a random rotation the dimensions are cut into blocks, and each block gets
 a share of that budget in proportion to its dimensions. A near pair keeps within the
 share in at least one block, or the sum would exceed the budget. So each block has a range
-join of its own: vectors are dealt into strips along the block's first dimension, and also
-into each strip that its range touches. Tasks compare strips with matrix products, keep the
-pairs whose distance in the block is within the share, and verify their cosine in double
-precision. A pair counts in the first block that finds it.
-
-Tasks return a row per vector, with its number of links and a node it is connected to,
-and never the pairs themselves. Strips too large for one task are cut into tiles.
+join of its own: vectors are sorted along the block's first dimension, and compared by matrix
+products with those within reach. Pairs whose distance in the block is within the share have
+their cosine verified in double precision. A pair counts in the first block that finds it.
+
+The vectors of a label are dealt into tiles that fit a task, and a task joins two tiles in
+all blocks. A step joins every tile with one other, so it shuffles each vector twice at most,
+and its shuffle files are gone before the next step. Tasks return a row per vector, with its
+number of links and a node it is connected to, and never the pairs themselves.
 """
 
 from __future__ import annotations
@@ -26,12 +27,15 @@ from natalstar.llm.components import connected_components
 from natalstar.llm.storage import saved
 
 BLOCKS = 8
-#: Vectors of a label that one task may hold on either side.
-TILE_ROWS = 8192
-#: Rows compared with a strip at a time.
-ROWS_AT_ONCE = 256
+#: Vectors, and components of vectors, that one task may hold on either side.
+TILE_ROWS = 32768
+TILE_VALUES = 2**21
+#: Rows compared at a time, and the most that they are compared with.
+ROWS_AT_ONCE, OTHERS_AT_ONCE = 256, 16384
 #: Added to distances so that rounding errors lose no pair before it is verified.
 SLACK = 1e-6
+#: The same for squared distances from products in single precision.
+SINGLE_SLACK = 1e-5
 
 
 def _rotation(dims: int) -> np.ndarray:
@@ -44,71 +48,69 @@ def _shares(dims: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     return starts, (2 - 2 * cosine) * np.diff(starts, append=dims) / dims + SLACK
 
 
-def _units(vectors: pd.Series) -> np.ndarray:
-    values = np.stack([np.frombuffer(v, dtype=np.float64) for v in vectors])
+def _units(vectors: np.ndarray) -> np.ndarray:
+    values = vectors.astype(np.float64)
     values = values / np.abs(values).max(axis=1, keepdims=True)
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-_DEALT = "label int, dims int, block int, strip int, home boolean, id long, copies long, tiles int, vector binary"
-
+def _turned(vectors: np.ndarray) -> np.ndarray:
+    """Rotated unit vectors in single precision."""
+    turned, rotation = np.empty(vectors.shape, dtype=np.float32), _rotation(vectors.shape[1])
+    for lo in range(0, len(vectors), OTHERS_AT_ONCE):
+        turned[lo : lo + OTHERS_AT_ONCE] = _units(vectors[lo : lo + OTHERS_AT_ONCE]) @ rotation
+    return turned
 
-def _deal(cosine: float):
-    """Every vector once per block in its own strip, and once per strip within reach."""
 
-    def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch = batch.assign(vector=[np.asarray(v, dtype=np.float64).tobytes() for v in batch.pop("embedding")])
-            for dims, rows in batch.groupby("dims"):
-                turned = _units(rows["vector"]) @ _rotation(dims)
-                for block, (start, share) in enumerate(zip(*_shares(dims, cosine))):
-                    reach = np.sqrt(share)
-                    x, width = turned[:, start], 2 * reach
-                    own, low, high = (np.floor(v / width).astype(np.int32) for v in (x, x - reach, x + reach))
-                    yield rows.assign(block=block, strip=own, home=True)
-                    for step in range(3):
-                        near = low + step <= high
-                        yield rows[near].assign(block=block, strip=(low + step)[near], home=False)
+def _within(part: np.ndarray, a: np.ndarray, b: np.ndarray, share: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows, one of ``a`` and one of ``b``, whose squared distance in ``part`` may be within ``share``.
 
-    return of_batches
+    If ``a`` is ``b``, every pair comes once.
+    """
+    once, reach = a is b, np.sqrt(share) + SINGLE_SLACK
+    a, b = a[np.argsort(part[a, 0], kind="stable")], b[np.argsort(part[b, 0], kind="stable")]
+    square, one = (part**2).sum(axis=1, keepdims=True), np.ones((len(part), 1), dtype=np.float32)
+    # The product of such rows is their squared distance.
+    left, right = np.hstack([-2 * part, square, one])[a], np.hstack([part, one, square])[b]
+    x, y = part[a, 0], part[b, 0]
+    for lo in range(0, len(a), ROWS_AT_ONCE):
+        some = left[lo : lo + ROWS_AT_ONCE]
+        first = lo if once else np.searchsorted(y, x[lo] - reach)
+        last = np.searchsorted(y, x[lo + len(some) - 1] + reach, side="right")
+        for start in range(first, last, OTHERS_AT_ONCE):
+            i, j = np.nonzero(some @ right[start : min(start + OTHERS_AT_ONCE, last)].T <= share + SINGLE_SLACK)
+            i, j = i + lo, j + start
+            if once:
+                i, j = i[i < j], j[i < j]
+            for cut in range(0, len(i), 50_000):
+                yield a[i[cut : cut + 50_000]], b[j[cut : cut + 50_000]]
 
 
 def _link(cosine: float):
-    """Links of the vectors at home in one strip, as counts and a spanning forest."""
-
-    def of_strip(rows: pd.DataFrame) -> pd.DataFrame:
-        home, near = rows[rows["home"]], rows[~rows["home"]]
-        if home.empty or near.empty:
-            return pd.DataFrame({"id": [], "links": [], "root": []}).astype("int64")
-        dims, block = int(rows["dims"].iat[0]), int(rows["block"].iat[0])
-        starts, shares = _shares(dims, cosine)
-        part = slice(starts[block], starts[block + 1] if block + 1 < len(starts) else dims)
-        a, b = _units(home["vector"]), _units(near["vector"])
-        turn = _rotation(dims)
-        ta, tb = a @ turn, b @ turn
-        ids, at = np.unique(np.concatenate([home["id"], near["id"]]), return_inverse=True)
-        of_a, of_b = at[: len(a)], at[len(a) :]
-        links, copies = np.zeros(len(ids), dtype=np.int64), near["copies"].to_numpy()
-        root = np.arange(len(ids))
-        square = (tb[:, part] ** 2).sum(axis=1)
-        for lo in range(0, len(a), ROWS_AT_ONCE):
-            some = ta[lo : lo + ROWS_AT_ONCE, part]
-            apart = (some**2).sum(axis=1)[:, None] + square - 2 * some @ tb[:, part].T
-            rows_a, rows_b = np.nonzero(apart <= shares[block])
-            rows_a += lo
-            for cut in range(0, len(rows_a), 50_000):
-                i, j = rows_a[cut : cut + 50_000], rows_b[cut : cut + 50_000]
-                distances = np.add.reduceat((ta[i] - tb[j]) ** 2, starts, axis=1)
+    """Links between two tiles, or within one, as counts and a spanning forest."""
+
+    def of_tiles(rows: pd.DataFrame) -> pd.DataFrame:
+        a, b = np.flatnonzero(rows["first"]), np.flatnonzero(~rows["first"])
+        if rows["step"].iat[0] == 0:
+            b = a
+        links, root = np.zeros(len(rows), dtype=np.int64), np.arange(len(rows))
+        vectors, copies, ids = np.stack(rows["embedding"]), rows["copies"].to_numpy(), rows["id"].to_numpy()
+        turned = _turned(vectors)
+        starts, shares = _shares(vectors.shape[1], cosine)
+        for block, part in enumerate(np.split(turned, starts[1:], axis=1)):
+            for i, j in _within(part, a, b, shares[block]):
+                distances = np.add.reduceat((turned[i].astype(np.float64) - turned[j]) ** 2, starts, axis=1)
                 mine = (np.argmax(distances <= shares, axis=1) == block) & (distances[:, block] <= shares[block])
-                i, j = i[mine & (of_a[i] != of_b[j])], j[mine & (of_a[i] != of_b[j])]
-                true = np.einsum("ij,ij->i", a[i], b[j]) >= cosine
-                i, j = i[true], j[true]
-                np.add.at(links, of_a[i], copies[j])
-                root = _merge(root, of_a[i], of_b[j])
-        seen = (links > 0) | (root != np.arange(len(ids)))
+                i, j = i[mine], j[mine]
+                near = np.einsum("ij,ij->i", _units(vectors[i]), _units(vectors[j])) >= cosine
+                i, j = i[near], j[near]
+                np.add.at(links, i, copies[j])
+                np.add.at(links, j, copies[i])
+                root = _merge(root, i, j)
+        seen = links > 0
         return pd.DataFrame({"id": ids[seen], "links": links[seen], "root": ids[root[seen]]})
 
-    return of_strip
+    return of_tiles
 
 
 def _merge(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
@@ -121,6 +123,20 @@ def _merge(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     return root
 
 
+def _step_links(classes: DataFrame, tiles: DataFrame, step: int, cosine: float) -> DataFrame:
+    """Links between every tile and the one ``step`` further on, in a ring of the tiles of a label."""
+    # Half-way round, tiles meet in both directions: once is enough.
+    dealt = classes.join(F.broadcast(tiles.where(F.col("tiles") >= 2 * step)), ["label", "dims"]).withColumn(
+        "tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
+    before = F.pmod(F.col("tile") - step, F.col("tiles"))
+    firsts = F.col("tile") if step == 0 else F.when((F.col("tiles") > 2 * step) | (F.col("tile") < step), F.col("tile"))
+    seconds = F.when((F.lit(step) > 0) & ((F.col("tiles") > 2 * step) | (before < step)), before)
+    sides = F.explode(F.array(F.struct(F.lit(True).alias("first"), firsts.alias("pair")), F.struct(F.lit(False).alias("first"), seconds.alias("pair"))))
+    rows = dealt.withColumn("side", sides).where("side.pair IS NOT NULL").select(
+        "label", "dims", "side.pair", "side.first", F.lit(step).alias("step"), "id", "copies", "embedding")
+    return rows.groupBy("label", "dims", "pair").applyInPandas(_link(cosine), "id long, links long, root long")
+
+
 def near_duplicates(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     """Groups of near-duplicate ``vectors`` (``vec_id``, ``embedding``, ``label``).
 
@@ -135,16 +151,13 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     rows = rows.withColumn("fine", F.coalesce(fine & F.col("label").isNotNull() & F.col("vec_id").isNotNull(), F.lit(False)))
     classes = saved(rows.where("fine").groupBy("label", "embedding").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vector-classes")
-    loads = classes.groupBy("label").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("tiles"))
-    dealt = classes.join(loads, "label").select("label", F.size("embedding").alias("dims"), "id", "copies", "tiles", "embedding").mapInPandas(
-        _deal(cosine), _DEALT)
-    # A tile of the strip's own vectors meets each tile of those within reach.
-    own, other = F.pmod(F.xxhash64("id"), F.col("tiles")), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    tiled = dealt.withColumn("own", own).withColumn("other", other)
-    tiled = tiled.withColumn("tile_a", F.when(F.col("home"), F.col("own")).otherwise(F.col("other"))).withColumn(
-        "tile_b", F.when(F.col("home"), F.col("other")).otherwise(F.col("own")))
-    found = saved(tiled.groupBy("label", "dims", "block", "strip", "tile_a", "tile_b").applyInPandas(
-        _link(cosine), "id long, links long, root long"), "vector-links")
+    classes = classes.withColumn("dims", F.size("embedding"))
+    size = F.greatest(F.count("*") / TILE_ROWS, F.sum("dims") / TILE_VALUES)
+    tiles = saved(classes.groupBy("label", "dims").agg(F.ceil(size).cast("int").alias("tiles")), "vector-tiles")
+    most = tiles.agg(F.max("tiles")).first()[0] or 0
+    found = saved(_step_links(classes, tiles, 0, cosine), "vector-links")
+    for step in range(1, most // 2 + 1):
+        found = found.unionAll(saved(_step_links(classes, tiles, step, cosine), "vector-links"))
     roots = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "id")
     placed = classes.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(roots, "id", "left").select(
         "label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "id").alias("component_id"))

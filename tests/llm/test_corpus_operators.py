@@ -362,6 +362,18 @@ def test_vector_groups(spark, monkeypatch):
     assert vector_groups.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_vectors_reach_few_tasks(spark, monkeypatch):
+    """A vector goes to one task per tile of its label, not to one per tile, block and strip."""
+    def count_visits(cosine):
+        return lambda rows: rows[["id"]].assign(links=1, root=rows["id"])
+
+    monkeypatch.setattr(vector_groups, "TILE_ROWS", 100)
+    monkeypatch.setattr(vector_groups, "_link", count_visits)
+    table = spark.range(400).selectExpr("id AS vec_id", "transform(sequence(1, 16), i -> sin(id * i + i)) AS embedding", "0 AS label")
+    visits = {r.n_links for r in vector_groups.near_duplicates(table).collect()}
+    assert visits == {4}
+
+
 def test_jobs_cover_the_odd_tables(spark, odd):
     for job, name in [(jobs.source_mixture, "documents"), (jobs.token_archive, "documents"), (jobs.language_model_scores, "documents"),
                       (jobs.license_statements, "documents"), (jobs.document_quality, "documents"), (jobs.simhash_duplicates, "documents"),
