@@ -41,9 +41,18 @@ AGE_RANGE = (10.0, 60.0)
 WEIGHT_RANGE = (300.0, 99999.0)
 
 
+def gathered(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with equal ``keys`` in one task, for keys that few rows share.
+
+    An aggregate over such keys then only sorts what a task has received. Before the
+    shuffle it would sort, and spill, whole input splits without making them smaller.
+    """
+    return rows.repartition(*keys)
+
+
 def distinct_lines(staging: DataFrame) -> DataFrame:
     """One row per delivered (source_file, line_no); copies are identical, any one is kept."""
-    return staging.dropDuplicates(LINE)
+    return gathered(staging, LINE).dropDuplicates(LINE)
 
 
 def _count_lines() -> Column:
@@ -148,7 +157,7 @@ def file_violations(staging: DataFrame) -> DataFrame:
 
     Copies of a line meet in one task, whole files never do.
     """
-    faults = row_faults(staging.dropDuplicates(LINE))
+    faults = row_faults(distinct_lines(staging))
     out = faults.groupBy("source_file").agg(
         F.count("*").cast("int").alias("rows"),
         F.count_if("_null_key").cast("int").alias("null_key"),
@@ -162,7 +171,7 @@ def file_violations(staging: DataFrame) -> DataFrame:
 
 def duplicated_lines(staging: DataFrame) -> DataFrame:
     """Files with lines ingested more than once: lines repeated and extra copies."""
-    per_line = staging.groupBy(*LINE).agg(F.count("*").alias("n"))
+    per_line = gathered(staging.select(*LINE), LINE).groupBy(*LINE).agg(F.count("*").alias("n"))
     return (
         per_line.where(F.col("n") > 1)
         .groupBy("source_file")
@@ -297,7 +306,8 @@ def latest_cells(staging: DataFrame) -> DataFrame:
             "average_birth_weight",
         )
     ).alias("w")
-    return cells(staging).groupBy(*CELL).agg(latest).select(
+    columns = [*CELL, "received_at", "source_file", "line_no", "births", "mother_average_age", "average_birth_weight"]
+    return gathered(cells(staging).select(*columns), CELL).groupBy(*CELL).agg(latest).select(
         *CELL,
         "w.births",
         "w.mother_average_age",
@@ -309,7 +319,8 @@ def latest_cells(staging: DataFrame) -> DataFrame:
 def revisions(staging: DataFrame) -> DataFrame:
     """Cells delivered by several files: first and latest births and receipt times."""
     order = F.struct("received_at", "source_file", "line_no", "births")
-    out = cells(staging).groupBy(*CELL).agg(
+    rows = cells(staging).select(*CELL, "received_at", "source_file", "line_no", "births")
+    out = gathered(rows, CELL).groupBy(*CELL).agg(
         F.count_distinct("source_file").cast("int").alias("deliveries"),
         F.min(order).alias("f"),
         F.max(order).alias("l"),

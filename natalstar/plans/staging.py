@@ -59,9 +59,9 @@ def new_year_members(spark: SparkSession, folder: str) -> DataFrame:
 
 def staging_encoded_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct staged line with its state and education replaced by member keys."""
-    lines = Q.distinct_lines(_staging(spark, folder))
+    staged = _staging(spark, folder)
     encoded = M.encode(
-        lines, read_table(spark, folder, "state_dim"), read_table(spark, folder, "education_dim")
+        Q.distinct_lines(staged), read_table(spark, folder, "state_dim"), read_table(spark, folder, "education_dim"), staged
     )
     return encoded.select(
         "source_file", "line_no", "state", "state_abbreviation", "year", "gender",

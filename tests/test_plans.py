@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from natalstar.operators import analytics as A
+from natalstar.operators import quality as Q
 from natalstar.operators import report as R
 from natalstar.sources.tables import Star, read_table
 
@@ -37,3 +40,10 @@ def test_top_areas_limit_runs_before_the_shuffle(spark, small):
 def test_shares_use_no_global_window(spark, small):
     text = plan(A.share_of_year(read_table(spark, small, "birth_fact")))
     assert "Window" not in text
+
+
+@pytest.mark.parametrize("step", [Q.distinct_lines, Q.latest_cells, Q.revisions, Q.duplicated_lines])
+def test_nearly_unique_keys_are_shuffled_before_they_are_aggregated(spark, small, step):
+    """No input split is sorted or hashed whole where that makes it no smaller."""
+    before_shuffle = plan(step(read_table(spark, small, "birth_staging"))).rsplit("Exchange", 1)[1]
+    assert "FileScan" in before_shuffle and "Aggregate" not in before_shuffle
