@@ -159,6 +159,21 @@ def test_load_resumes_without_loading_twice(spark, scratch, small):
     assert facts.count() == facts.select("source_file", "line_no").distinct().count()
 
 
+class FirstLoadStore(StarStore):
+    """Has no verdicts to hold files against before a load is committed."""
+
+    def verdicts(self):
+        assert self.committed(), "a first load must not join its rows with verdicts"
+        return super().verdicts()
+
+
+def test_first_load_does_not_look_for_decided_files(spark, scratch):
+    rows = staged([("0.csv", 2, 0, "Texas", "TX", 2019, "M", "Primary", "1", 5, 30.0, 3000.0)])  # an invented delivery
+    store = FirstLoadStore(spark, os.path.join(scratch, "first-load-star"), tiny_star(spark))
+    verdicts = load_files(spark, spark.createDataFrame(rows, STAGING_SCHEMA), store).collect()
+    assert [(r.source_file, r.accepted) for r in verdicts] == [("0.csv", True)]
+
+
 def test_facts_without_members_still_clash(spark):
     """Invented deliveries of an area whose facts were stored by a load that lost its member."""
     star = tiny_star(spark)
