@@ -20,6 +20,7 @@ all second ones, and so on), and each plane is compressed with zstandard. To rea
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -40,6 +41,11 @@ REMEMBERED_WORDS = 1_000_000
 _SEGMENT = "shard int, first long, doc_ids array<long>, lengths array<long>, chunks array<int>, data binary"
 _encoders: dict[str, WordEncoder] = {}
 
+#: Words of these characters alone are composed already, and their capitals have one small form each.
+_PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+").fullmatch
+#: The units that the tokenizer cuts such words into, once they are lower-cased.
+_UNITS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+").findall
+
 
 class WordEncoder:
     """Whole texts to ids, for a tokenizer that drops white space and lower-cases.
@@ -50,10 +56,11 @@ class WordEncoder:
     """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
         self._special = [t.content.lower().encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._ids: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -70,12 +77,14 @@ class WordEncoder:
         return (text if any(s in lower for s in self._special) else lower).split()
 
     def _learn(self, missing: list[bytes]) -> None:
-        """Letters alone are one unit of the vocabulary's merges; other words take the whole way."""
-        tokenize, ids = self._tokenizer.model.tokenize, self._ids
-        mixed = []
+        """Plain words are put together from units that are remembered too; other words take the whole way."""
+        ids, mixed = self._ids, []
         for word in missing:
+            text = word.decode()
             if word.isalpha():
-                ids[word] = np.array([t.id for t in tokenize(word.lower().decode())], dtype="<u4").tobytes()
+                ids[word] = self._unit(text.lower())
+            elif _PLAIN(text) and not any(s in word.lower() for s in self._special):
+                ids[word] = b"".join([ids.get(u.encode()) or self._unit(u) for u in _UNITS(text.lower())])
             else:
                 mixed.append(word)
         for i in range(0, len(mixed), 10_000):
@@ -83,6 +92,12 @@ class WordEncoder:
             found = self._tokenizer.encode_batch([w.decode() for w in part], add_special_tokens=False)
             ids.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(part, found))
 
+    def _unit(self, unit: str) -> bytes:
+        """The ids of a unit of the vocabulary's merges, which are in terms of bytes."""
+        written = unit if unit.isascii() else self._bytes(unit)[0][0]
+        found = self._ids[unit.encode()] = np.array([t.id for t in self._tokenizer.model.tokenize(written)], dtype="<u4").tobytes()
+        return found
+
 
 def word_encoder(path: str) -> WordEncoder:
     """The encoder of this Python worker for the tokenizer file ``path``."""
