@@ -76,7 +76,8 @@ def links(bits: DataFrame, max_bits: int = 2) -> DataFrame:
     one = F.expr("shiftleft(1L, bit)")
     variants = bits.select("bits", bit).select(
         "bits", "bit", F.col("bits").bitwiseAND(half).bitwiseAND(F.bitwise_not(one)).alias("rest"))
-    shared = saved(variants.groupBy("bit", "rest").agg(
+    # Few variants are shared: equal ones come together first, as hash tables of whole input splits would fill the memory.
+    shared = saved(variants.repartition("bit", "rest").groupBy("bit", "rest").agg(
         F.count("*").alias("n"), F.min("bits").alias("a"), F.max("bits").alias("b")).where("n > 1"), "variants")
     pairs = shared.where("n = 2").where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).select("a", "b")
     # A merge join at every size: the variants are many times the fingerprints.
@@ -93,7 +94,7 @@ def _neighbours(crowd: DataFrame) -> DataFrame:
     """
     flipped = crowd.select("bits", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("bit")).select(
         F.col("bits").bitwiseXOR(F.expr("shiftleft(1L, bit)")).alias("near"), F.expr("shiftleft(1L, bit)").alias("flips"), F.lit(False).alias("itself"))
-    groups = flipped.unionAll(crowd.select(F.col("bits").alias("near"), F.lit(0).cast("long").alias("flips"), F.lit(True).alias("itself"))).groupBy(
+    groups = flipped.unionAll(crowd.select(F.col("bits").alias("near"), F.lit(0).cast("long").alias("flips"), F.lit(True).alias("itself"))).repartition("near").groupBy(
         "near").agg(F.bit_or("flips").alias("flips"), F.bool_or("itself").alias("itself"))
     groups = groups.where(F.bit_count("flips") + F.col("itself").cast("int") > 1)
     members = F.transform(F.filter(F.sequence(F.lit(0), F.lit(63)), lambda i: F.getbit("flips", i) == 1),
