@@ -188,7 +188,8 @@ def file_violations(staging: DataFrame) -> DataFrame:
 
 def duplicated_lines(staging: DataFrame) -> DataFrame:
     """Files with lines ingested more than once: lines repeated and extra copies."""
-    per_line = gathered(staging.select(*LINE), LINE).groupBy(*LINE).agg(F.count("*").alias("n"))
+    copied, _ = apart(staging.select(*LINE), ["source_file"], copied_files(staging))
+    per_line = gathered(copied, LINE).groupBy(*LINE).agg(F.count("*").alias("n"))
     return (
         per_line.where(F.col("n") > 1)
         .groupBy("source_file")

@@ -35,3 +35,8 @@ def test_distinct_lines(staging, together):
     lines = Q.distinct_lines(staging)
     assert lines.count() == lines.select(*Q.LINE).distinct().count() == 3501
     assert together == [(Q.LINE, 72)]
+
+
+def test_duplicated_lines(staging, together):
+    assert [tuple(r) for r in Q.duplicated_lines(staging).collect()] == [("f7", 1, 2)]
+    assert together == [(Q.LINE, 72)]
