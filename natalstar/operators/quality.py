@@ -335,10 +335,17 @@ def latest_cells(staging: DataFrame) -> DataFrame:
 
 
 def revisions(staging: DataFrame) -> DataFrame:
-    """Cells delivered by several files: first and latest births and receipt times."""
+    """Cells delivered by several files: first and latest births and receipt times.
+
+    Most cells come in one file. They are told by small numbers and left out, so that only the
+    others are sorted. Cells that share a number are told apart afterwards.
+    """
     order = F.struct("received_at", "source_file", "line_no", "births")
-    rows = cells(staging).select(*CELL, "received_at", "source_file", "line_no", "births")
-    out = gathered(rows, CELL).groupBy(*CELL).agg(
+    rows = cells(staging).select(*CELL, "received_at", "source_file", "line_no", "births", F.xxhash64(*CELL).alias("_cell"))
+    files = gathered(rows.select("_cell", F.xxhash64("source_file").alias("_file")), ["_cell"])
+    several = files.groupBy("_cell").agg(F.min("_file").alias("_low"), F.max("_file").alias("_high")).where("_low < _high").select("_cell")
+    # Hashing the few cells spares sorting all rows for the join.
+    out = gathered(rows.join(several.hint("shuffle_hash"), "_cell", "left_semi"), CELL).groupBy(*CELL).agg(
         F.count_distinct("source_file").cast("int").alias("deliveries"),
         F.min(order).alias("f"),
         F.max(order).alias("l"),

@@ -40,3 +40,8 @@ def test_distinct_lines(staging, together):
 def test_duplicated_lines(staging, together):
     assert [tuple(r) for r in Q.duplicated_lines(staging).collect()] == [("f7", 1, 2)]
     assert together == [(Q.LINE, 72)]
+
+
+def test_revisions(staging, together):
+    assert [(r.state, r.deliveries, r.first_births, r.latest_births) for r in Q.revisions(staging).collect()] == [("S9-3", 2, 71, 3)]
+    assert together[-1] == (Q.CELL, 2)
