@@ -45,3 +45,13 @@ def test_duplicated_lines(staging, together):
 def test_revisions(staging, together):
     assert [(r.state, r.deliveries, r.first_births, r.latest_births) for r in Q.revisions(staging).collect()] == [("S9-3", 2, 71, 3)]
     assert together[-1] == (Q.CELL, 2)
+
+
+def test_records_of_files_without_line_breaks(spark, monkeypatch):
+    # Made-up lines: only the file "b" has a quoted field over two lines.
+    lines = spark.createDataFrame([("a", 1, "x"), ("a", 2, '"y"'), ("b", 1, "x"), ("b", 2, '"y'), ("b", 3, 'z"')], "source_file string, line_no int, line string")
+    joined, records = [], csv_lines._joined_records
+    monkeypatch.setattr(csv_lines, "_joined_records", lambda rows, n: joined.append(rows.count()) or records(rows, n))
+    got = sorted((r.source_file, r.line_no, r.line, r.line_count) for r in csv_lines.records(lines).collect())
+    assert got == [("a", 1, "x", 1), ("a", 2, '"y"', 1), ("b", 1, "x", 1), ("b", 2, '"y\nz"', 2)]
+    assert joined == [3]
