@@ -222,3 +222,12 @@ def test_collated_positions(spark):
     by_place = [r.label for r in sorted(rows, key=lambda r: r.collation_position)]
     assert by_place == [None, "Zebra", "zebra", "Eb", "Éa", "Éa", "ea", "ab", "a b", "-a"]
     assert [r.label for r in sorted(rows, key=lambda r: r.code_point_position)] == [None, *sorted(names[1:], reverse=True)]
+
+
+def test_loads_keep_no_rows_in_memory(spark, scratch, small):
+    from natalstar.plans.loading import csv_file_load
+
+    spark.catalog.clearCache()
+    for job in (csv_file_load,):
+        assert job(spark, small).count()
+        assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
