@@ -225,9 +225,9 @@ def test_collated_positions(spark):
 
 
 def test_loads_keep_no_rows_in_memory(spark, scratch, small):
-    from natalstar.plans.loading import csv_file_load
+    from natalstar.plans.loading import csv_file_load, wrapped_file_load
 
     spark.catalog.clearCache()
-    for job in (csv_file_load,):
+    for job in (csv_file_load, wrapped_file_load):
         assert job(spark, small).count()
         assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
